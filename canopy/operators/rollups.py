@@ -193,6 +193,10 @@ def zone_aggregates(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
         raise ValueError("bucket_minutes must divide 1440")
     from canopy.operators.analytics import health_score
 
+    def exact_mean(name: str) -> Column:
+        # The decimal mean keeps exact ties, so half-away rounding is exact.
+        return F.avg(F.when(_type_is(name), F.col("value")))
+
     rows = (
         readings.where(F.col("zone_id").isNotNull())
         .groupBy(bucket("time", f"{bucket_minutes}m").alias("time"), "zone_id")
@@ -200,17 +204,21 @@ def zone_aggregates(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
             *_climate_extremes("temperature"),
             *_climate_extremes("humidity"),
             *_climate_extremes("soil_moisture"),
-            mean_where(_type_is("light"), "value").alias("avg_light"),
+            exact_mean("temperature").alias("exact_temperature"),
+            exact_mean("humidity").alias("exact_humidity"),
+            exact_mean("soil_moisture").alias("exact_soil_moisture"),
+            exact_mean("light").alias("exact_light"),
             F.count(F.lit(1)).alias("data_points_count"),
         )
     )
     dec = "decimal(10,2)"
     out = [F.col("time"), F.col("zone_id"), F.lit(bucket_minutes).alias("time_bucket_minutes")]
     for name in ("temperature", "humidity", "soil_moisture"):
-        for m in ("avg", "min", "max"):
+        out.append(_round_half_up(F.col(f"exact_{name}"), 2, dec).alias(f"avg_{name}"))
+        for m in ("min", "max"):
             out.append(_round_half_up(F.col(f"{m}_{name}"), 2, dec).alias(f"{m}_{name}"))
     out += [
-        _round_half_up(F.col("avg_light"), 0, "int").alias("avg_light"),
+        _round_half_up(F.col("exact_light"), 0, "int").alias("avg_light"),
         health_score(F.col("avg_temperature"), F.col("avg_humidity")).cast(dec).alias(
             "plant_health_score"
         ),
