@@ -69,3 +69,50 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         .withColumn(name, (F.col("_off") + local_index + 1).cast("int"))
         .drop("_pid", "_mid", "_n", "_off")
     )
+
+
+def rank_within_key(
+    df: DataFrame, keys: list[str], time_col: str, tiebreak: list[str]
+) -> DataFrame:
+    """Add ``_rank``: the 1-based position of each row in its key's time order.
+
+    Rows are numbered inside (key, UTC day) slices and shifted by the row count
+    of the key's earlier days, taken from a per-(key, day) summary.
+    """
+    d = df.withColumn("_day", F.date_trunc("day", F.col(time_col)))
+    local = Window.partitionBy(*keys, "_day").orderBy(time_col, *tiebreak)
+    d = d.withColumn("_local", F.row_number().over(local))
+    counts = d.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        *keys,
+        "_day",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    return (
+        d.join(offsets, [*keys, "_day"])
+        .withColumn("_rank", F.col("_off") + F.col("_local"))
+        .drop("_day", "_local", "_off")
+    )
+
+
+def with_trailing_context(
+    ranked: DataFrame, keys: list[str], lookback: int, block_rows: int = 100_000
+) -> DataFrame:
+    """Group ranked rows into blocks of ``block_rows`` and copy each block's last
+    ``lookback`` rows into the next block as context (``_own`` false).
+
+    A rows-frame window over ``(keys, _blk)`` ordered by ``_rank`` then sees every
+    row's ``lookback`` predecessors while each task holds at most one block.
+    """
+    block = max(block_rows, lookback + 1)
+    blk = F.floor((F.col("_rank") - 1) / F.lit(block))
+    own = ranked.withColumns({"_blk": blk, "_own": F.lit(True)})
+    tail = own.where(F.pmod(F.col("_rank") - 1, F.lit(block)) >= block - lookback).withColumns(
+        {"_blk": F.col("_blk") + 1, "_own": F.lit(False)}
+    )
+    return own.unionByName(tail)
