@@ -490,3 +490,25 @@ def find_orphans(
         )
         out = missing if out is None else out.unionByName(missing)
     return out
+
+
+def liveness_transitions(heartbeats: DataFrame, ttl: int = 300, as_of="2026-03-30T00:00:00Z") -> DataFrame:
+    """Online and offline transitions per node from heartbeats at or before ``as_of``.
+
+    A node goes online at a heartbeat that follows no heartbeat, or one at least
+    ``ttl`` older; it goes offline ``ttl`` after a heartbeat that no heartbeat
+    follows within ``ttl`` (if that instant is not after ``as_of``).
+    """
+    end = as_datetime(as_of)
+    times = heartbeats.where(F.col("time") <= ts(end)).select("node_id", "time").distinct()
+    linked = neighbour_times(times, ["node_id"])
+    ttl_us = int(ttl * 1_000_000)
+    t = F.unix_micros("time")
+    online = linked.where(F.col("prev_time").isNull() | (t - F.unix_micros("prev_time") >= ttl_us)).select(
+        "node_id", F.col("time").alias("event_time"), F.lit("online").alias("state")
+    )
+    off_at = F.timestamp_micros(t + ttl_us)
+    offline = linked.where(
+        (F.col("next_time").isNull() | (F.unix_micros("next_time") - t >= ttl_us)) & (off_at <= ts(end))
+    ).select("node_id", off_at.alias("event_time"), F.lit("offline").alias("state"))
+    return online.unionByName(offline)
