@@ -381,3 +381,33 @@ def run_search_nodes(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def run_search_users(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """Users matching a search by username or email."""
     return Rg.search_users(*load(spark, base_dir, "app_users"), **params)
+
+
+def run_validate_registry_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Constraint violations of each requested registry change."""
+    from canopy.operators.registry_changes import validate_registry_changes
+
+    return validate_registry_changes(*load(spark, base_dir, "registry_changes"))
+
+
+def apply_registry_files(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Apply requested changes and write outcomes plus new snapshots of the five registries."""
+    from canopy.operators.registry_changes import ENTITY_TABLE, apply_registry_changes
+
+    changes, *regs = load(spark, base_dir, "registry_changes", "nodes", "sensors", "actuators", "zones", "app_users")
+    registries = dict(zip(["node", "sensor", "actuator", "zone", "user"], regs))
+    outcomes, snapshots = apply_registry_changes(changes, registries)
+    paths = {"outcomes": f"{out_dir}/outcomes"}
+    outcomes.write.mode("overwrite").parquet(paths["outcomes"])
+    for et, snap in snapshots.items():
+        paths[ENTITY_TABLE[et]] = f"{out_dir}/{ENTITY_TABLE[et]}"
+        snap.write.mode("overwrite").parquet(paths[ENTITY_TABLE[et]])
+    return paths
+
+
+def run_apply_registry_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply requested registry changes into new snapshots; return each change's outcome."""
+    from canopy.session import scratch_path
+
+    paths = apply_registry_files(spark, base_dir, out_dir or scratch_path(spark, "registry"))
+    return spark.read.parquet(paths["outcomes"])
