@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canopy.functions.timeexpr import as_datetime
 from canopy.operators.rollups import ROLLUP_VIEWS
 from canopy.plans.common import load
 
@@ -35,11 +36,7 @@ def register_views(spark: SparkSession, base_dir: str, prefix: str = "") -> list
 def run_sql(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY, params: dict | None = None) -> DataFrame:
     """Run a Spark SQL query with ``:name`` parameters over the registered views."""
     register_views(spark, base_dir)
-    args = {"start": "2026-03-23 00:00:00"} if params is None and query is DEFAULT_QUERY else (params or {})
-    if "start" in args and isinstance(args["start"], str):
-        from pyspark.sql import functions as F
-
-        args = dict(args, start=F.lit(args["start"]).cast("timestamp"))
+    args = {"start": as_datetime("2026-03-23T00:00:00Z")} if params is None and query is DEFAULT_QUERY else (params or {})
     return spark.sql(query, args=args)
 
 
