@@ -319,3 +319,23 @@ def run_battery_levels(spark: SparkSession, base_dir: str, **params) -> DataFram
 def run_zone_aggregates(spark: SparkSession, base_dir: str, bucket_minutes: int = 60) -> DataFrame:
     """Rows of the zone aggregate table at the given bucket width."""
     return rollups.zone_aggregates(_readings(spark, base_dir), bucket_minutes)
+
+
+def write_series_json(docs: DataFrame, out_dir: str) -> str:
+    """Write one JSON document per node and day (JSON lines, partitioned by day)."""
+    path = f"{out_dir}/series_json"
+    docs.write.mode("overwrite").partitionBy("day").json(path)
+    return path
+
+
+def run_export_series_json(spark: SparkSession, base_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Export bucketed history as one JSON document per node and day; return the written documents."""
+    from pyspark.sql import functions as F
+
+    from canopy.session import scratch_path
+
+    path = write_series_json(
+        A.export_series_json(_readings(spark, base_dir), **params), out_dir or scratch_path(spark, "series")
+    )
+    docs = spark.read.schema("node_id string, points string, total_points int, day date").json(path)
+    return docs.select("node_id", F.col("day").cast("date").alias("day"), "points", "total_points")

@@ -29,3 +29,21 @@ CASES = [
 def test_analytics_matches_sql(spark, job, sql, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, base), duck(base), sql, rel=1e-7)
+
+
+def test_export_series_json_documents(spark, sf001):
+    import json
+
+    docs = J.run_export_series_json(spark, sf001).collect()
+    hist = J.run_sensor_history(spark, sf001).collect()
+    want = {}
+    for r in hist:
+        want.setdefault((r.node_id, r.time_bucket.date()), []).append(
+            {"timestamp": r.time_bucket.strftime("%Y-%m-%dT%H:%M:%SZ"), "sensor_type": r.sensor_type,
+             "value": r.value, "data_points": r.data_points}
+        )
+    got = {(d.node_id, d.day): json.loads(d.points) for d in docs}
+    assert got.keys() == want.keys()
+    for k, points in got.items():
+        assert points == want[k]
+        assert len(points) == [d.total_points for d in docs if (d.node_id, d.day) == k][0]
