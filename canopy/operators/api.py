@@ -105,10 +105,33 @@ def user_sessions(api_logs: DataFrame, ttl: int = 86400, as_of="2026-03-30T00:00
 
 
 NULL_KEY = "\u0000"
+DAY_US = 86_400_000_000
+_SLOT = 1 << 40
 
 
-def _chain_next(t: np.ndarray, gap: int) -> np.ndarray:
-    return np.searchsorted(t, t + gap, side="left")
+def _grouped_chains(pdf: pd.DataFrame, gap: int):
+    """Sort one partition by (key, day, time, order) and link each event to the next keepable one.
+
+    Returns the sorted frame, each row's group start and end positions, and
+    ``nxt``: the first later event of the same group at least ``gap`` after it
+    (the group end when there is none). Groups are packed into one sorted
+    array, so every group of the partition is handled in one vectorised pass.
+    """
+    pdf = pdf.sort_values(["_key", "_day", "_t", "_o"], kind="mergesort").reset_index(drop=True)
+    n = len(pdf)
+    new_group = np.ones(n, dtype=bool)
+    if n > 1:
+        new_group[1:] = (pdf["_key"].to_numpy()[1:] != pdf["_key"].to_numpy()[:-1]) | (
+            pdf["_day"].to_numpy()[1:] != pdf["_day"].to_numpy()[:-1]
+        )
+    gid = np.cumsum(new_group) - 1
+    starts = np.flatnonzero(new_group)
+    ends = np.append(starts[1:], n)
+    g_start, g_end = starts[gid], ends[gid]
+    offset = pdf["_t"].to_numpy() - pdf["_day"].to_numpy() * DAY_US
+    packed = gid.astype(np.int64) * _SLOT + offset
+    nxt = np.minimum(np.searchsorted(packed, packed + gap, side="left"), g_end)
+    return pdf, g_start, g_end, offset, nxt
 
 
 def throttle_events(
@@ -125,40 +148,40 @@ def throttle_events(
     ties between equal times and must be unique.
     """
     gap = int(interval_seconds * 1_000_000)
-    day_us = 86_400_000_000
-    if not 0 < gap <= day_us:
+    if not 0 < gap <= DAY_US:
         raise ValueError("interval must be within (0, 1 day]")
     base = events.select(
         "*",
         F.coalesce(F.col(key), F.lit(NULL_KEY)).alias("_key"),
         F.unix_micros(time_col).alias("_t"),
-    ).withColumn("_day", F.floor(F.col("_t") / F.lit(day_us)))
-    slim = base.select("_key", "_day", "_t", F.col(order_col).alias("_o"))
-
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_o"], kind="mergesort").reset_index(drop=True)
-        t = pdf["_t"].to_numpy()
-        n = len(t)
-        nxt = _chain_next(t, gap)
-        last = np.where(nxt < n, nxt, np.arange(n))
+    ).withColumn("_day", F.floor(F.col("_t") / F.lit(DAY_US)))
+    slim = base.select("_key", "_day", "_t", F.col(order_col).cast("string").alias("_o"))
+
+    def summarise(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf, g_start, g_end, offset, nxt = _grouped_chains(pd.concat(frames, ignore_index=True), gap)
+        n = len(pdf)
+        idx = np.arange(n)
+        last = np.where(nxt < g_end, nxt, idx)
         for _ in range(max(1, int(np.ceil(np.log2(n + 1))) + 1)):
             last = last[last]
-        day_start = int(pdf["_day"].iloc[0]) * day_us
-        first_after = int(np.searchsorted(t, day_start + gap, side="left"))
-        cand = np.arange(min(first_after + 1, n))
-        return pd.DataFrame(
+        first_after = (offset >= gap) & ((idx == g_start) | (offset[np.maximum(idx - 1, 0)] < gap))
+        cand = (offset < gap) | first_after
+        t = pdf["_t"].to_numpy()
+        yield pd.DataFrame(
             {
-                "_key": pdf["_key"].iloc[0],
-                "_day": pdf["_day"].iloc[0],
-                "_idx": cand,
+                "_key": pdf["_key"].to_numpy()[cand],
+                "_day": pdf["_day"].to_numpy()[cand],
+                "_idx": (idx - g_start)[cand],
                 "_ct": t[cand],
-                "_exit": t[last[cand]],
+                "_exit": t[last][cand],
             }
         )
 
-    summary = slim.groupBy("_key", "_day").applyInPandas(
-        summarise, "_key string, _day long, _idx long, _ct long, _exit long"
-    )
+    grouped = slim.repartition("_key", "_day")
+    summary = grouped.mapInPandas(summarise, "_key string, _day long, _idx long, _ct long, _exit long")
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_day", "_idx"], kind="mergesort")
@@ -176,24 +199,32 @@ def throttle_events(
 
     starts = summary.groupBy("_key").applyInPandas(choose, "_key string, _day long, _start long")
 
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "_o"], kind="mergesort").reset_index(drop=True)
-        t = pdf["_t"].to_numpy()
-        nxt = _chain_next(t, gap)
+    def emit(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf, g_start, g_end, _, nxt = _grouped_chains(pd.concat(frames, ignore_index=True), gap)
+        begin = pdf["_start"].to_numpy() + g_start
+        heads = np.unique(begin)
         keep = []
-        i = int(pdf["_start"].iloc[0])
-        while i < len(t):
-            keep.append(i)
-            i = int(nxt[i])
-        return pdf.loc[keep, ["_key", "_day", "_t", "_o"]]
+        for i in heads:
+            end = g_end[i]
+            while i < end:
+                keep.append(i)
+                i = nxt[i]
+        yield pdf.loc[keep, ["_key", "_day", "_t", "_o"]]
 
     kept = (
         slim.join(starts, ["_key", "_day"])
-        .groupBy("_key", "_day")
-        .applyInPandas(emit, "_key string, _day long, _t long, _o string")
+        .repartition("_key", "_day")
+        .mapInPandas(emit, "_key string, _day long, _t long, _o string")
+    )
+    kept = kept.withColumnRenamed("_o", "_order")
+    return (
+        base.withColumn("_order", F.col(order_col).cast("string"))
+        .join(kept, ["_key", "_day", "_t", "_order"], "left_semi")
+        .drop("_key", "_day", "_t", "_order")
     )
-    kept = kept.withColumnRenamed("_o", order_col)
-    return base.join(kept, ["_key", "_day", "_t", order_col], "left_semi").drop("_key", "_day", "_t")
 
 
 def throttle_alerts(api_logs: DataFrame, interval: int = 60) -> DataFrame:

@@ -225,8 +225,8 @@ def _domain(et: Column, eid: Column, fam: Column) -> Column:
     )
 
 
-def apply_registry_changes(changes: DataFrame, registries: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Outcome per change and the five registry snapshots after all applied changes.
+def fold_registry_changes(changes: DataFrame, registries: dict[str, DataFrame]) -> DataFrame:
+    """Change outcomes and final registry rows (as JSON records) from the per-domain folds.
 
     ``registries`` maps entity type (node, sensor, actuator, zone, user) to its
     current snapshot. A sensor or actuator belongs to the domain of the node it
@@ -256,29 +256,41 @@ def apply_registry_changes(changes: DataFrame, registries: dict[str, DataFrame])
     )
     both = rows.unionByName(ch).join(fam, ["entity_type", "entity_id"], "left")
     both = both.withColumn("_domain", _domain(F.col("entity_type"), F.col("entity_id"), F.col("_domain")))
-    out = both.groupBy("_domain").applyInPandas(_fold, OUTCOME_SCHEMA)
-    outcomes = out.where(F.col("kind") == "change").join(
+    return both.groupBy("_domain").applyInPandas(_fold, OUTCOME_SCHEMA)
+
+
+def split_fold(
+    folded: DataFrame, changes: DataFrame, entity_types: list[str]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Outcome per change and typed registry snapshots from ``fold_registry_changes``' rows."""
+    outcomes = folded.where(F.col("kind") == "change").join(
         changes.select("seq", "entity_type", "entity_id", "op"), ["seq", "entity_type"]
     ).select("seq", "entity_type", "entity_id", "op", "applied", "reason")
     snapshots = {}
-    for et in registries:
+    for et in entity_types:
         schema = schema_of(ENTITY_TABLE[et])
-        recs = out.where((F.col("kind") == "row") & (F.col("entity_type") == et))
+        recs = folded.where((F.col("kind") == "row") & (F.col("entity_type") == et))
         snapshots[et] = recs.select(F.from_json("record", schema).alias("r")).select("r.*")
     # A deleted zone's devices lose their zone; devices fold in their node's domain.
-    gone = (
-        outcomes.where((F.col("entity_type") == "zone") & (F.col("op") == "delete") & F.col("applied"))
-        .select(F.col("entity_id").alias("zone_id"))
-        .join(snapshots["zone"].select("zone_id"), "zone_id", "left_anti")
-        .distinct()
-        .withColumn("_gone", F.lit(True))
-    )
-    for et in ("sensor", "actuator"):
-        if et in snapshots:
-            snap = snapshots[et]
-            snapshots[et] = (
-                snap.join(F.broadcast(gone), "zone_id", "left")
-                .withColumn("zone_id", F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("zone_id")))
-                .select(*snap.columns)
-            )
+    if "zone" in snapshots:
+        gone = (
+            outcomes.where((F.col("entity_type") == "zone") & (F.col("op") == "delete") & F.col("applied"))
+            .select(F.col("entity_id").alias("zone_id"))
+            .join(snapshots["zone"].select("zone_id"), "zone_id", "left_anti")
+            .distinct()
+            .withColumn("_gone", F.lit(True))
+        )
+        for et in ("sensor", "actuator"):
+            if et in snapshots:
+                snap = snapshots[et]
+                snapshots[et] = (
+                    snap.join(F.broadcast(gone), "zone_id", "left")
+                    .withColumn("zone_id", F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("zone_id")))
+                    .select(*snap.columns)
+                )
     return outcomes, snapshots
+
+
+def apply_registry_changes(changes: DataFrame, registries: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Outcome per change and the registry snapshots after all applied changes (lazy)."""
+    return split_fold(fold_registry_changes(changes, registries), changes, list(registries))

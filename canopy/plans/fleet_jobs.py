@@ -391,12 +391,18 @@ def run_validate_registry_changes(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def apply_registry_files(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Apply requested changes and write outcomes plus new snapshots of the five registries."""
-    from canopy.operators.registry_changes import ENTITY_TABLE, apply_registry_changes
+    """Apply requested changes and write outcomes plus new snapshots of the five registries.
+
+    The folds run once: their rows are written first and every output is
+    derived from what was written.
+    """
+    from canopy.operators.registry_changes import ENTITY_TABLE, fold_registry_changes, split_fold
 
     changes, *regs = load(spark, base_dir, "registry_changes", "nodes", "sensors", "actuators", "zones", "app_users")
     registries = dict(zip(["node", "sensor", "actuator", "zone", "user"], regs))
-    outcomes, snapshots = apply_registry_changes(changes, registries)
+    folded_path = f"{out_dir}/folded"
+    fold_registry_changes(changes, registries).write.mode("overwrite").parquet(folded_path)
+    outcomes, snapshots = split_fold(spark.read.parquet(folded_path), changes, list(registries))
     paths = {"outcomes": f"{out_dir}/outcomes"}
     outcomes.write.mode("overwrite").parquet(paths["outcomes"])
     for et, snap in snapshots.items():
