@@ -461,34 +461,35 @@ def find_orphans(
         "nodes": nodes.select(F.col("node_id").alias("_id")),
         "zones": zones.select(F.col("zone_id").alias("_id")),
     }
-    checks = [
-        ("sensor_readings", readings, "sensor_id", "sensors", True),
-        ("sensor_readings", readings, "node_id", "nodes", True),
-        ("sensor_readings", readings, "zone_id", "zones", True),
-        ("actuator_events", events, "actuator_id", "actuators", True),
-        ("actuator_events", events, "node_id", "nodes", True),
-        ("node_heartbeats", heartbeats, "node_id", "nodes", True),
-        ("sensors", sensors, "node_id", "nodes", False),
-        ("sensors", sensors, "zone_id", "zones", False),
-        ("actuators", actuators, "node_id", "nodes", False),
-        ("actuators", actuators, "zone_id", "zones", False),
+    children = [
+        ("sensor_readings", readings, [("sensor_id", "sensors"), ("node_id", "nodes"), ("zone_id", "zones")], True),
+        ("actuator_events", events, [("actuator_id", "actuators"), ("node_id", "nodes")], True),
+        ("node_heartbeats", heartbeats, [("node_id", "nodes")], True),
+        ("sensors", sensors, [("node_id", "nodes"), ("zone_id", "zones")], False),
+        ("actuators", actuators, [("node_id", "nodes"), ("zone_id", "zones")], False),
     ]
     out = None
-    for child, df, col, parent, timed in checks:
-        refs = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_id")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.min("time") if timed else F.lit(None).cast("timestamp")).alias("first_time"),
-            (F.max("time") if timed else F.lit(None).cast("timestamp")).alias("last_time"),
+    for child, df, refs, timed in children:
+        cols = [c for c, _ in refs]
+        # One scan per child: rows per distinct combination of its references.
+        combos = df.groupBy(*cols).agg(
+            F.count(F.lit(1)).alias("_n"),
+            (F.min("time") if timed else F.lit(None).cast("timestamp")).alias("_lo"),
+            (F.max("time") if timed else F.lit(None).cast("timestamp")).alias("_hi"),
         )
-        missing = refs.join(parents[parent], "_id", "left_anti").select(
-            F.lit(child).alias("child_table"),
-            F.lit(col).alias("fk_column"),
-            F.col("_id").alias("missing_id"),
-            "rows",
-            "first_time",
-            "last_time",
-        )
-        out = missing if out is None else out.unionByName(missing)
+        for col, parent in refs:
+            per_id = combos.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_id")).agg(
+                F.sum("_n").alias("rows"), F.min("_lo").alias("first_time"), F.max("_hi").alias("last_time")
+            )
+            missing = per_id.join(parents[parent], "_id", "left_anti").select(
+                F.lit(child).alias("child_table"),
+                F.lit(col).alias("fk_column"),
+                F.col("_id").alias("missing_id"),
+                "rows",
+                "first_time",
+                "last_time",
+            )
+            out = missing if out is None else out.unionByName(missing)
     return out
 
 
@@ -512,3 +513,41 @@ def liveness_transitions(heartbeats: DataFrame, ttl: int = 300, as_of="2026-03-3
         (F.col("next_time").isNull() | (F.unix_micros("next_time") - t >= ttl_us)) & (off_at <= ts(end))
     ).select("node_id", off_at.alias("event_time"), F.lit("offline").alias("state"))
     return online.unionByName(offline)
+
+
+def zone_target_deviation(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Hourly gap between each zone's climate means and the targets it sets.
+
+    Targets fall back to 20 °C, 65 % humidity and 55 % soil moisture when the
+    zone sets none; a deviation is null when the zone had no reading of the type.
+    """
+    from canopy.operators.rollups import zone_summary_hourly
+
+    hourly = zone_summary_hourly(readings).select(
+        "time_bucket", "zone_id", "avg_temperature", "avg_humidity", "avg_soil_moisture"
+    )
+    targets = zones.select(
+        "zone_id",
+        F.coalesce(F.col("target_temperature").cast("double"), F.lit(DEFAULT_TARGETS["temperature"])).alias("_tt"),
+        F.coalesce(F.col("target_humidity").cast("double"), F.lit(DEFAULT_TARGETS["humidity"])).alias("_th"),
+        F.coalesce(F.col("target_soil_moisture").cast("double"), F.lit(DEFAULT_TARGETS["soil_moisture"])).alias("_ts"),
+    )
+    return hourly.join(F.broadcast(targets), "zone_id").select(
+        "time_bucket",
+        "zone_id",
+        (F.col("avg_temperature") - F.col("_tt")).alias("temperature_deviation"),
+        (F.col("avg_humidity") - F.col("_th")).alias("humidity_deviation"),
+        (F.col("avg_soil_moisture") - F.col("_ts")).alias("soil_moisture_deviation"),
+    )
+
+
+def node_error_episodes(heartbeats: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Runs of error heartbeats per node, split where errors are more than ``gap`` apart."""
+    errors = heartbeats.where(F.col("status") == "error")
+    return errors.groupBy("node_id", F.session_window("time", f"{gap_minutes} minutes").alias("s")).agg(
+        F.min("time").alias("episode_start"),
+        F.max("time").alias("episode_end"),
+        F.count(F.lit(1)).alias("error_count"),
+        F.max("memory_usage_mb").alias("max_memory_usage"),
+        F.max("temperature").alias("max_temperature"),
+    ).drop("s")

@@ -417,3 +417,48 @@ def run_apply_registry_changes(spark: SparkSession, base_dir: str, out_dir: str
 
     paths = apply_registry_files(spark, base_dir, out_dir or scratch_path(spark, "registry"))
     return spark.read.parquet(paths["outcomes"])
+
+
+ZONE_TARGET_DEVIATION_SQL = """
+WITH h AS (
+  SELECT date_trunc('hour', time AT TIME ZONE 'UTC') AS time_bucket, zone_id,
+         sum(value) FILTER (WHERE sensor_type = 'temperature')::DOUBLE
+           / nullif(count(value) FILTER (WHERE sensor_type = 'temperature'), 0) AS t,
+         sum(value) FILTER (WHERE sensor_type = 'humidity')::DOUBLE
+           / nullif(count(value) FILTER (WHERE sensor_type = 'humidity'), 0) AS h,
+         sum(value) FILTER (WHERE sensor_type = 'soil_moisture')::DOUBLE
+           / nullif(count(value) FILTER (WHERE sensor_type = 'soil_moisture'), 0) AS s
+  FROM sensor_readings WHERE zone_id IS NOT NULL GROUP BY ALL
+)
+SELECT h.time_bucket, h.zone_id,
+       h.t - coalesce(z.target_temperature::DOUBLE, 20.0) AS temperature_deviation,
+       h.h - coalesce(z.target_humidity::DOUBLE, 65.0) AS humidity_deviation,
+       h.s - coalesce(z.target_soil_moisture::DOUBLE, 55.0) AS soil_moisture_deviation
+FROM h JOIN zones z ON h.zone_id = z.zone_id
+"""
+
+NODE_ERROR_EPISODES_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time > lag(time) OVER w + INTERVAL 15 MINUTE
+                 THEN 1 ELSE 0 END AS new_ep
+  FROM node_heartbeats WHERE status = 'error'
+  WINDOW w AS (PARTITION BY node_id ORDER BY time)
+), g AS (
+  SELECT *, sum(new_ep) OVER (PARTITION BY node_id ORDER BY time, new_ep DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM e
+)
+SELECT node_id, min(time) AT TIME ZONE 'UTC' AS episode_start, max(time) AT TIME ZONE 'UTC' AS episode_end,
+       count(*) AS error_count, max(memory_usage_mb) AS max_memory_usage, max(temperature) AS max_temperature
+FROM g GROUP BY node_id, ep
+"""
+
+
+def run_zone_target_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly deviation of zone climate means from zone targets."""
+    return Fl.zone_target_deviation(*load(spark, base_dir, "sensor_readings", "zones"))
+
+
+def run_node_error_episodes(spark: SparkSession, base_dir: str, gap_minutes: int = 15) -> DataFrame:
+    """Runs of error heartbeats per node."""
+    return Fl.node_error_episodes(*load(spark, base_dir, "node_heartbeats"), gap_minutes)

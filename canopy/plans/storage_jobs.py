@@ -52,9 +52,13 @@ def run_apply_retention(
 
 
 def run_purge_api_logs(spark: SparkSession, base_dir: str, as_of="2026-06-15T00:00:00Z") -> DataFrame:
-    """Delete API logs older than 90 days and return the surviving rows' IDs and times."""
+    """Delete API logs older than 90 days and return the surviving rows' IDs and times.
+
+    The deleted count is appended to a new metrics table of this run.
+    """
     logs = _loaded(spark, base_dir, "api_logs")
-    metrics = _loaded(spark, base_dir, "system_metrics")
+    metrics = S.new_table_name("system_metrics")
+    S.create_timeseries_table(spark, metrics, "system_metrics", scratch_path(spark, metrics))
     S.purge_api_logs(spark, logs, metrics, as_of)
     return spark.table(logs).select("log_id", "timestamp")
 

@@ -24,6 +24,8 @@ CASES = [
     (J.run_list_sensors, J.LIST_SENSORS_SQL),
     (J.run_search_nodes, J.SEARCH_NODES_SQL),
     (J.run_search_users, J.SEARCH_USERS_SQL),
+    (J.run_zone_target_deviation, J.ZONE_TARGET_DEVIATION_SQL),
+    (J.run_node_error_episodes, J.NODE_ERROR_EPISODES_SQL),
 ]
 
 
