@@ -116,3 +116,27 @@ def with_trailing_context(
         {"_blk": F.col("_blk") + 1, "_own": F.lit(False)}
     )
     return own.unionByName(tail)
+
+
+def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_us: int) -> DataFrame:
+    """Add ``_session``: per key, a number that starts anew after a silence longer than ``gap_us``.
+
+    Rows at most ``gap_us`` after the previous distinct time of their key join
+    its session. Session starts come from ``neighbour_times``; their running
+    count is taken inside (key, day) slices plus the starts of earlier days, so
+    no key's whole history lands in one task. Keys must be non-null.
+    """
+    t = F.col(time_col)
+    times = df.select(*keys, time_col).distinct()
+    linked = neighbour_times(times, keys, time_col)
+    start = F.col("prev_time").isNull() | (F.unix_micros(time_col) - F.unix_micros("prev_time") > gap_us)
+    d = linked.withColumns({"_start": start.cast("long"), "_day": F.date_trunc("day", t)})
+    running = Window.partitionBy(*keys, "_day").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_run", F.sum("_start").over(running))
+    per_day = d.groupBy(*keys, "_day").agg(F.sum("_start").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = d.join(offsets, [*keys, "_day"]).select(
+        *keys, time_col, (F.col("_off") + F.col("_run")).alias("_session")
+    )
+    return df.join(numbered, [*keys, time_col])

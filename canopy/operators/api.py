@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.sequence import sessionize
 from canopy.functions.timeexpr import as_datetime, ts
 from canopy.functions.vocab import ROLE_DEFAULTS
 
@@ -84,12 +85,12 @@ def rate_limit_audit(
 def user_sessions(api_logs: DataFrame, ttl: int = 86400, as_of="2026-03-30T00:00:00Z") -> DataFrame:
     """Sessions per user where each request extends the session to ``timestamp + ttl``.
 
-    A session window merges partial sessions inside each task before the
-    shuffle, so a busy user is pre-merged map-side.
+    A request at or before the session's expiry joins it; sessions are numbered
+    with the day-sliced sessionizer, so a very busy user spreads over many tasks.
     """
     end = ts(as_datetime(as_of))
-    rows = api_logs.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    sessions = rows.groupBy("user_id", F.session_window("timestamp", f"{ttl} seconds").alias("s")).agg(
+    rows = api_logs.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select("user_id", "timestamp")
+    sessions = sessionize(rows, ["user_id"], "timestamp", int(ttl) * 1_000_000).groupBy("user_id", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("_last"),
         F.count(F.lit(1)).alias("request_count"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.measures import one_row_join
-from canopy.functions.sequence import neighbour_times
+from canopy.functions.sequence import neighbour_times, sessionize
 from canopy.functions.timeexpr import as_datetime, ts
 
 
@@ -544,10 +544,11 @@ def zone_target_deviation(readings: DataFrame, zones: DataFrame) -> DataFrame:
 def node_error_episodes(heartbeats: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """Runs of error heartbeats per node, split where errors are more than ``gap`` apart."""
     errors = heartbeats.where(F.col("status") == "error")
-    return errors.groupBy("node_id", F.session_window("time", f"{gap_minutes} minutes").alias("s")).agg(
+    numbered = sessionize(errors, ["node_id"], "time", int(gap_minutes) * 60_000_000)
+    return numbered.groupBy("node_id", "_session").agg(
         F.min("time").alias("episode_start"),
         F.max("time").alias("episode_end"),
         F.count(F.lit(1)).alias("error_count"),
         F.max("memory_usage_mb").alias("max_memory_usage"),
         F.max("temperature").alias("max_temperature"),
-    ).drop("s")
+    ).drop("_session")
