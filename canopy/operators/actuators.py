@@ -197,3 +197,22 @@ def control_recommendations(
         "trigger_value",
         F.coalesce("actuator_ids", F.array().cast("array<string>")).alias("actuator_ids"),
     )
+
+
+def actuator_state_timeline(events: DataFrame) -> DataFrame:
+    """On and off intervals per actuator, from each event instant to the next.
+
+    Events at the same instant collapse to one state change (on wins when they
+    disagree); the last interval of an actuator is open (null end).
+    """
+    from canopy.functions.sequence import neighbour_times
+
+    instants = events.groupBy("actuator_id", "time").agg(F.max("state").alias("state"))
+    linked = neighbour_times(instants.select("actuator_id", "time"), ["actuator_id"])
+    return linked.join(instants, ["actuator_id", "time"]).select(
+        "actuator_id",
+        F.col("time").alias("state_start"),
+        F.col("next_time").alias("state_end"),
+        "state",
+        ((F.unix_micros("next_time") - F.unix_micros("time")) / F.lit(1e6)).alias("duration_seconds"),
+    )

@@ -201,3 +201,18 @@ def run_throttle_alerts(spark: SparkSession, base_dir: str, **params) -> DataFra
 def run_audit_access(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """Access decision for each logged user request."""
     return Ap.audit_access(*load(spark, base_dir, "api_logs", "app_users"), **params)
+
+
+ACTUATOR_STATE_TIMELINE_SQL = """
+WITH i AS (SELECT actuator_id, time, bool_or(state) AS state FROM actuator_events GROUP BY ALL)
+SELECT actuator_id, time AT TIME ZONE 'UTC' AS state_start,
+       lead(time) OVER w AT TIME ZONE 'UTC' AS state_end, state,
+       (epoch_us(lead(time) OVER w) - epoch_us(time)) / 1e6 AS duration_seconds
+FROM i
+WINDOW w AS (PARTITION BY actuator_id ORDER BY time)
+"""
+
+
+def run_actuator_state_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On and off intervals per actuator."""
+    return Ac.actuator_state_timeline(*load(spark, base_dir, "actuator_events"))

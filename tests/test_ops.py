@@ -16,6 +16,7 @@ CASES = [
     (J.run_api_traffic, J.API_TRAFFIC_SQL),
     (J.run_rate_limit_audit, J.RATE_LIMIT_AUDIT_SQL),
     (J.run_user_sessions, J.USER_SESSIONS_SQL),
+    (J.run_actuator_state_timeline, J.ACTUATOR_STATE_TIMELINE_SQL),
 ]
 
 
