@@ -8,12 +8,14 @@ the exact text: spaces stay in the pieces, and other characters go by bytes.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import xxhash
@@ -24,57 +26,79 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from canopy.llm.common import have, read
 
 # Documents fall into so many groups; within one, equal words get equal pieces.
-VARIANTS = 8
-# Words whose pieces a worker remembers.
-REMEMBERED = 300_000
+VARIANTS = 4
+# Words a worker remembers for each group.
+REMEMBERED = 250_000
+# Words up to this length are segmented many at a time.
+SHORT = 24
 SPACE = "▁"
+MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93]
 
 
-def load(model: str | None = None) -> tuple[dict[str, tuple[float, int]], list[bytes], list[int]]:
-    """``(merges, texts, byte_ids)`` of a model file: cost and ID by piece, bytes by ID, and the ID of each byte.
+class Pieces:
+    """What a model file says about its pieces, in the forms that segmentation looks up."""
 
-    The default is the BPE model in the folder that TOKENIZER_DIR names.
-    """
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    own = sentencepiece.SentencePieceProcessor(model_file=path)
-    merges, texts, byte_ids = {}, [], [0] * 256
-    for i in range(own.get_piece_size()):
-        piece = own.id_to_piece(i)
-        if own.is_byte(i):
-            byte_ids[int(piece[1:-1], 16)] = i
-            texts.append(bytes([int(piece[1:-1], 16)]))
-        elif own.is_control(i) or own.is_unknown(i):
-            texts.append(b"")
-        else:
-            if SPACE in piece.lstrip(SPACE):
-                raise ValueError("pieces that go on after a word's end are not supported")
-            merges[piece.replace(SPACE, " ")] = (-own.get_score(i), i)
-            texts.append(piece.replace(SPACE, " ").encode())
-    if not all(byte_ids):
-        raise ValueError("the model has no byte pieces, so it can't encode every text")
-    return merges, texts, byte_ids
-
-
-def segment(word: str, merges: dict, byte_ids: list[int], dropout: float = 0.0, key: int = 0) -> list[int]:
-    """Piece IDs of one word with the spaces before it."""
+    def __init__(self, path: str):
+        own, self.path = sentencepiece.SentencePieceProcessor(model_file=path), path
+        self.costs: dict[str, tuple[float, int]] = {}  # cost and ID of each piece
+        self.texts: list[bytes] = []  # by ID
+        self.byte_ids = [0] * 256
+        for i in range(own.get_piece_size()):
+            piece = own.id_to_piece(i)
+            text = piece.replace(SPACE, " ")
+            if own.is_byte(i):
+                self.byte_ids[int(piece[1:-1], 16)] = i
+            elif not own.is_control(i) and not own.is_unknown(i):
+                if " " in text.lstrip(" "):
+                    raise ValueError("pieces that go on after a word's end are not supported")
+                self.costs[text] = (-own.get_score(i), i)
+            self.texts.append(bytes([int(piece[1:-1], 16)]) if own.is_byte(i) else text.encode() if text in self.costs else b"")
+        if not all(self.byte_ids):
+            raise ValueError("the model has no byte pieces, so it can't encode every text")
+        # A character's ID; -1 for one that needs several byte pieces.
+        self.char_ids = np.full(0x110000, -1, np.int64)
+        self.char_ids[:128] = self.byte_ids[:128]
+        for text, (_, i) in self.costs.items():
+            if len(text) == 1:
+                self.char_ids[ord(text)] = i
+        pairs = sorted(
+            (self.costs[text[:k]][1] << 32 | self.costs[text[k:]][1], cost, i)
+            for text, (cost, i) in self.costs.items() for k in range(1, len(text)) if text[:k] in self.costs and text[k:] in self.costs
+        )
+        self.pairs = np.array([p for p, _, _ in pairs] + [2**62], np.int64)
+        self.pair_costs = np.array([c for _, c, _ in pairs] + [np.inf])
+        self.merged = np.array([i for _, _, i in pairs] + [0])
+
+
+def _default(model: str | None) -> str:
+    return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def word_key(word: str, seed: int) -> int:
+    """Hash of a word that decides, with a merge's place and piece, whether the merge is skipped."""
+    return (seed + sum(ord(c) * pow(MIX[0], i + 1, 2**64) for i, c in enumerate(word))) % 2**64
+
+
+def segment(word: str, model: Pieces, dropout: float = 0.0, seed: int = 0) -> list[int]:
+    """Piece IDs of one word of any length, with the spaces before it."""
     parts: list[str] = list(word)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     agenda: list[tuple[float, int, int, int]] = []
+    skip, key = int(dropout * 2**32), word_key(word, seed) if dropout else 0
 
     def offer(left: int, right: int) -> None:
-        if found := merges.get(parts[left] + parts[right]):
+        if found := model.costs.get(parts[left] + parts[right]):
             heapq.heappush(agenda, (found[0], left, right, found[1]))
 
     for i in range(len(parts) - 1):
         offer(i, i + 1)
-    skip = int(dropout * 2**32)
     while agenda:
         _, left, right, piece = heapq.heappop(agenda)
         both = parts[left] + parts[right]
-        if not parts[left] or not parts[right] or after[left] != right or merges.get(both, (0, -1))[1] != piece:
+        if not parts[left] or not parts[right] or after[left] != right or model.costs.get(both, (0, -1))[1] != piece:
             continue  # one of the two has merged meanwhile
-        if skip and ((key + left * 0x9E3779B97F4A7C15 + piece * 0xC2B2AE3D27D4EB4F) * 0xD6E8FEB86659FD93 >> 32) & 0xFFFFFFFF < skip:
+        if ((key + left * MIX[1] + piece) * MIX[2] % 2**64) >> 32 < skip:
             continue
         parts[left], parts[right] = both, ""
         after[left] = end = after[right]
@@ -83,30 +107,100 @@ def segment(word: str, merges: dict, byte_ids: list[int], dropout: float = 0.0,
             offer(left, end)
         if before[left] >= 0:
             offer(before[left], left)
-    out = []
-    for part in parts:
-        if part in merges:
-            out.append(merges[part][1])
-        elif part:
-            out += [byte_ids[b] for b in part.encode()]
-    return out
+    ids = [[model.costs[p][1]] if p in model.costs else [model.byte_ids[b] for b in p.encode()] for p in parts if p]
+    return [i for part in ids for i in part]
+
 
+def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, sizes)`` of many words of at most ``SHORT`` characters: what ``segment`` gives, one merge of each at a time.
+
+    ``ids`` has the pieces of all words in one row. Size -1 tells that a character
+    has no ID of its own, so the word needs ``segment``.
+    """
+    count = np.fromiter(map(len, words), np.int64, len(words))
+    code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    width = int(count.max(initial=1)) + 2  # an empty place at either end spares tests for it
+    filled = (np.arange(width) > 0) & (np.arange(width) <= count[:, None])
+    place = np.flatnonzero(filled)
+    ids = np.full(filled.size, -1, np.int64)
+    ids[place] = model.char_ids[code]
+    odd = (filled & (ids < 0).reshape(filled.shape)).any(axis=1)
+    start = place % width - 1
+    powers = np.array([pow(MIX[0], i + 1, 2**64) for i in range(width)], np.uint64)
+    first = np.cumsum(count) - count
+    keys = np.add.reduceat(code * powers[start], first) + np.uint64(seed) if len(words) else np.empty(0, np.uint64)
+    skip = np.uint64(int(dropout * 2**32))
+    after, before = np.arange(1, filled.size + 1), np.arange(-1, filled.size - 1)
+    costs, pieces = np.full(filled.size, np.inf, np.float32), np.zeros(filled.size, np.int64)
+
+    def look(left: np.ndarray, right: np.ndarray, rows: np.ndarray) -> None:
+        """Set cost and ID of the merges of these places; the cost is infinite where there is none or it is skipped."""
+        pair = ids[left] << 32 | ids[right] & 0xFFFFFFFF
+        at = np.searchsorted(model.pairs, pair)
+        cost, piece = model.pair_costs[at], model.merged[at]
+        cost = np.where(model.pairs[at] == pair, cost, np.inf)
+        if skip:
+            drawn = (keys[rows] + (left % width - 1).astype(np.uint64) * np.uint64(MIX[1]) + piece.astype(np.uint64)) * np.uint64(MIX[2])
+            cost[drawn >> np.uint64(32) < skip] = np.inf
+        costs[left], pieces[left] = cost, piece
+
+    look(place, place + 1, place // width)
+    live = np.flatnonzero(~odd)
+    table = costs.reshape(filled.shape)
+    while len(live):
+        best = live * width + table[live].argmin(axis=1)
+        on = costs[best] < np.inf
+        live, best = live[on], best[on]
+        gone = after[best]
+        ids[best], ids[gone], costs[gone] = pieces[best], -1, np.inf
+        end, back = after[gone], before[best]
+        after[best], before[end] = end, best
+        look(best, end, live)
+        look(back, best, live)
+    left = (ids >= 0).reshape(filled.shape) & ~odd[:, None]
+    return ids[left.ravel()].astype(np.int32), np.where(odd, -1, left.sum(axis=1))
 
-class _Words(dict):
-    """Piece IDs by word, as the bytes of 32-bit integers, found when first asked for."""
 
-    def __init__(self, model: tuple, dropout: float, seed: int):
-        super().__init__()
-        self.model, self.dropout, self.seed = model, dropout, seed
+def split_words(text: str) -> list[str]:
+    """The words of a text, each with the spaces before it; one space is put before the text."""
+    if not text:
+        return []
+    if "  " in text or "\0" in text or text[0] == " " or text[-1] == " ":
+        return re.findall(" *[^ ]+| +", " " + text)
+    return (" " + text.replace(" ", "\0 ")).split("\0")
 
-    def __missing__(self, word: str) -> bytes:
-        key = xxhash.xxh64_intdigest(word.encode(), self.seed) if self.dropout else 0
-        ids = np.array(segment(word, self.model[0], self.model[2], self.dropout, key), np.int32).tobytes()
-        if len(word) <= 64:
-            if len(self) >= REMEMBERED // VARIANTS:
-                self.clear()
-            self[word] = ids
-        return ids
+
+@functools.lru_cache(VARIANTS)
+def _seen(settings: tuple) -> dict[str, bytes]:
+    """Words that this process has segmented under some settings, with their piece IDs as 32-bit integers."""
+    return {}
+
+
+def encode_texts(texts: list[str], model: Pieces, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
+    """Piece IDs of each text; a distinct word is segmented once as long as it is remembered."""
+    split = [split_words(t) for t in texts]
+    which, distinct = pd.factorize(np.array([w for words in split for w in words], object))
+    seen = _seen((model.path, dropout, seed))
+    known = list(map(seen.get, distinct))
+    new = [i for i, ids in enumerate(known) if ids is None]
+    if len(seen) + len(new) > REMEMBERED:
+        seen.clear()
+    short = [i for i in new if len(distinct[i]) <= SHORT]
+    flat, used = segment_short([distinct[i] for i in short], model, dropout, seed)
+    flat, end = flat.tobytes(), 0
+    for i, size in zip(short, used.tolist(), strict=True):
+        if size >= 0:
+            known[i] = seen[distinct[i]] = flat[end : end + 4 * size]
+            end += 4 * size
+    for i in new:
+        if known[i] is None:
+            known[i] = np.array(segment(distinct[i], model, dropout, seed), np.int32).tobytes()
+    flat, sizes = np.frombuffer(b"".join(known), np.int32), np.fromiter(map(len, known), np.int64, len(known)) // 4
+    starts, each = np.cumsum(sizes) - sizes, sizes[which]
+    # Place of every piece of every word in ``flat``.
+    ends = np.cumsum(each)
+    ids = flat[np.repeat(starts[which] - ends + each, each) + np.arange(each.sum())]
+    return np.split(ids, np.concatenate([[0], ends])[np.cumsum([len(words) for words in split])][:-1]) if texts else []
 
 
 def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | None = None) -> DataFrame:
@@ -119,21 +213,22 @@ def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | N
     """
     have(docs, "doc_id", "text")
     docs = docs.drop("pieces")
-    shared = docs.sparkSession.sparkContext.broadcast(load(model))  # as large as the model file
+    shared = docs.sparkSession.sparkContext.broadcast(Pieces(_default(model)))  # bounded by the model file
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        variants = [_Words(shared.value, dropout, (seed * VARIANTS + v) % 2**64) for v in range(VARIANTS)]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows, ids = batch.slice(at, 500), []
-                for doc, text in zip(rows["doc_id"], rows["text"], strict=True):
-                    words = variants[xxhash.xxh32_intdigest(str(doc.as_py()), 0) % VARIANTS if dropout else 0]
-                    found = re.findall(" *[^ ]+| +", " " + text.as_py()) if text.is_valid and len(text.as_py()) else []
-                    ids.append(b"".join(map(words.__getitem__, found)) if text.is_valid else None)
-                ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32))
-                empty = pa.array([x is None for x in ids])
-                lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=empty)
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                texts = rows["text"].to_pylist()
+                variant = np.array([xxhash.xxh32_intdigest(str(d), 0) % VARIANTS if dropout else 0 for d in rows["doc_id"].to_pylist()])
+                ids: list[np.ndarray | None] = [None] * len(texts)
+                for v in np.unique(variant):
+                    own = [i for i in np.flatnonzero(variant == v) if texts[i] is not None]
+                    for i, found in zip(own, encode_texts([texts[i] for i in own], shared.value, dropout, seed * VARIANTS + int(v)), strict=True):
+                        ids[i] = found
+                ends = np.cumsum([0, *(0 if x is None else len(x) for x in ids)], dtype=np.int32)
+                values = pa.array(np.concatenate([np.empty(0, np.int32), *(x for x in ids if x is not None)]))
+                lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([x is None for x in ids]))
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "pieces"])
 
     return docs.mapInArrow(scan, StructType([*docs.schema, StructField("pieces", ArrayType(IntegerType()))]))
@@ -143,7 +238,7 @@ def decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``docs`` with ``decoded``, the text that ``pieces`` stand for; null for null. An existing ``decoded`` is replaced."""
     have(docs, "pieces")
     docs = docs.drop("decoded")
-    shared = docs.sparkSession.sparkContext.broadcast(load(model)[1])
+    shared = docs.sparkSession.sparkContext.broadcast(Pieces(_default(model)).texts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of = shared.value.__getitem__

@@ -3,7 +3,7 @@ import random
 
 import sentencepiece
 
-from canopy.llm.pieces import decode, encode
+from canopy.llm.pieces import SHORT, Pieces, decode, encode, segment, segment_short
 
 TEXTS = [None, "", " ", "a", "The greenhouse  is   warm.\n\tGreenhouses are warmer ", "▁a ▁", "é 温室 😀\x00<s>", "x" * 5000, " " * 300 + "y", "antidisestablishmentarianism " * 40]
 
@@ -32,3 +32,12 @@ def test_every_segmentation_decodes_to_the_text(spark):
     count = lambda lists: sum(len(x or []) for x in lists)
     assert count(seen[0]) < count(seen[1]) < count(seen[4])
     assert decode(encode(docs.limit(0))).count() == 0
+
+
+def test_words_together_or_alone():
+    model, rng = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), random.Random(6)
+    words = [" " * rng.randrange(3) + "".join(rng.choice("etaoin shr\n.é") for _ in range(rng.randrange(1, SHORT - 2))) for _ in range(500)] + ["a😀\U0001fae8"]
+    for dropout in (0, 0.3):
+        ids, sizes = segment_short(words, model, dropout, 9)
+        assert sizes[-1] == -1 and min(sizes[:-1]) > 0
+        assert ids.tolist() == [i for w in words[:-1] for i in segment(w, model, dropout, 9)]
