@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.session import shared_dir
+from canopy.session import scratch_path, shared_dir
 
 # ASCII white space separates words everywhere in this package.
 SPACES = " \t\n\x0b\f\r"
@@ -27,6 +28,31 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Tables:
+    """Intermediate tables in the shared folder, removed at the end of a ``with`` block.
+
+    They are smaller than a checkpoint of the same rows, and gone sooner.
+    """
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Tables:
+        return self
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and go on from the written table."""
+        path = scratch_path(df.sparkSession, "table")
+        self.paths.append(path)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        for path in self.paths:
+            store, folder = fs.FileSystem.from_uri(path)
+            store.delete_dir(folder)
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.common import cut, have, read
+from canopy.llm.common import Tables, cut, have, read
 
 LENGTH = 400
 # Places of which one is sampled, from coarse to every place.
@@ -90,20 +90,21 @@ def _scan(span: int, length: int):
 
 
 class SuffixTables:
-    """A family of suffix tables that grows batch by batch."""
+    """A family of suffix tables that grows batch by batch; ``files`` holds them."""
 
-    def __init__(self):
+    def __init__(self, files: Tables):
+        self.files = files
         self.tables: list[tuple[int, DataFrame]] = []
 
     def add(self, batch: DataFrame) -> DataFrame:
         """Put a batch's suffixes into the family; gives those that it or an earlier batch also has."""
-        counted = cut(batch.groupBy("suffix").agg(F.count("*").alias("n")))
+        counted = self.files.store(batch.groupBy("suffix").agg(F.count("*").alias("n")))
         found, table, size = counted.where("n > 1").select("suffix"), counted.select("suffix"), 1
         for _, other in self.tables:
             found = found.unionByName(table.join(other, "suffix"))
         while self.tables and self.tables[-1][0] == size:
             table, size = table.unionByName(self.tables.pop()[1]), 2 * size
-        self.tables.append((size, cut(table.distinct()) if size > 1 else table))
+        self.tables.append((size, self.files.store(table.distinct()) if size > 1 else table))
         return found
 
 
@@ -116,13 +117,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
     todo, found = docs.withColumn("parts", F.lit(None).cast("array<struct<first: int, last: int>>")), None
     for span in SPANS:
         kinds = "doc long, first int, last int, suffix long, a long, b long"
-        rows = cut(todo.select("doc", "text", "parts").mapInArrow(_scan(span, length), kinds))
-        family = SuffixTables()
-        batches = [family.add(rows.where(F.pmod("doc", F.lit(BATCHES)) == i)) for i in range(BATCHES)]
-        common = batches[0]
-        for batch in batches[1:]:
-            common = common.unionByName(batch)
-        near = cut(rows.join(common.distinct(), "suffix"))
+        with Tables() as files:
+            rows = files.store(todo.select("doc", "text", "parts").mapInArrow(_scan(span, length), kinds))
+            family = SuffixTables(files)
+            common = family.add(rows.where(F.pmod("doc", F.lit(BATCHES)) == 0))
+            for i in range(1, BATCHES):
+                common = common.unionByName(family.add(rows.where(F.pmod("doc", F.lit(BATCHES)) == i)))
+            near = cut(rows.join(common.distinct(), "suffix"))
         if span == 1:
             return found.unionByName(near.select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))), docs
         ends = F.array_distinct(F.array(F.struct(F.col("first").alias("at"), F.col("a").alias("h")), F.struct(F.col("last").alias("at"), F.col("b").alias("h"))))
