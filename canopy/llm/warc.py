@@ -8,6 +8,7 @@ that the pushed-down filters exclude.
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import uuid
@@ -87,10 +88,12 @@ class ArchiveWriter(DataSourceWriter):
     def write(self, iterator: Iterator) -> Written:
         store, folder = fs.FileSystem.from_uri(self.path)
         store.create_dir(folder)
-        name = f"{uuid.uuid4().hex}.warc"
+        name = f"{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{folder}/{name}", buffer_size=1 << 20) as out:
             for row in iterator:
-                write_record(out, row)
+                record = io.BytesIO()
+                write_record(record, row)
+                out.write(gzip.compress(record.getvalue(), 3))  # each record on its own, as is usual
         return Written(name)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
@@ -121,7 +124,7 @@ class ArchiveReader(DataSourceReader):
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition.path:
             store, _ = fs.FileSystem.from_uri(self.path)
-            with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as source:
+            with gzip.GzipFile(fileobj=io.BufferedReader(store.open_input_file(partition.path), 1 << 20)) as source:
                 yield from read_records(source, lambda row: all(row[name] in values for name, values in self.tests))
 
 
