@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -73,3 +73,13 @@ def plus_seconds(col: Column, seconds: Column | int | float) -> Column:
     """A timestamp shifted by a number of seconds (microsecond precision)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
     return F.timestamp_micros(F.unix_micros(col) + (s * F.lit(1_000_000)).cast("long"))
+
+
+def in_time_range(df: DataFrame, start, end, col: str = "time") -> DataFrame:
+    """Rows with ``start <= col <= end``; also prunes a ``day`` partition column if present."""
+    out = df.where(F.col(col).between(ts(start), ts(end)))
+    if "day" in df.columns:
+        out = out.where(
+            F.col("day").between(as_datetime(start).date(), as_datetime(end).date())
+        )
+    return out

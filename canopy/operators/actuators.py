@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.timeexpr import as_datetime, ts
+from canopy.functions.timeexpr import as_datetime, in_time_range, ts
 from canopy.operators.rollups import zone_summary_15min
 
 DEFAULT_MAX_RUNTIME = 300
@@ -216,3 +216,17 @@ def actuator_state_timeline(events: DataFrame) -> DataFrame:
         "state",
         ((F.unix_micros("next_time") - F.unix_micros("time")) / F.lit(1e6)).alias("duration_seconds"),
     )
+
+
+def filter_actuator_events(
+    events: DataFrame, start="2026-03-29T00:00:00Z", end="2026-03-30T00:00:00Z", **filters: str | bool | None
+) -> DataFrame:
+    """Events in ``[start, end]`` that equal every given value of node_id, zone_id, actuator_id, command and state."""
+    unknown = filters.keys() - {"node_id", "zone_id", "actuator_id", "command", "state"}
+    if unknown:
+        raise ValueError(f"no such filter: {', '.join(sorted(unknown))}")
+    rows = in_time_range(events, start, end)
+    for name, value in filters.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == F.lit(value))
+    return rows

@@ -19,6 +19,7 @@ from canopy.functions.timeexpr import (
     HISTORY_INTERVALS,
     as_datetime,
     bucket,
+    in_time_range,
     ts,
 )
 from canopy.functions.vocab import SENSOR_TYPES
@@ -35,16 +36,6 @@ def parse_fields(fields: str | None) -> list[str] | None:
     return [f.strip() for f in fields.split(",") if f.strip()]
 
 
-def in_time_range(df: DataFrame, start, end, col: str = "time") -> DataFrame:
-    """Rows with ``start <= col <= end``; also prunes a ``day`` partition column if present."""
-    out = df.where(F.col(col).between(ts(start), ts(end)))
-    if "day" in df.columns:
-        out = out.where(
-            F.col("day").between(as_datetime(start).date(), as_datetime(end).date())
-        )
-    return out
-
-
 def filter_series(
     readings: DataFrame,
     start="2026-03-29T00:00:00Z",

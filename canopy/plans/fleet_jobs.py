@@ -373,6 +373,51 @@ def run_list_sensors(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     return Rg.list_sensors(*load(spark, base_dir, "sensors"), **params)
 
 
+def run_list_nodes(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """A page of the node registry."""
+    return Rg.list_nodes(*load(spark, base_dir, "nodes"), **params)
+
+
+def run_list_users(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """A page of user accounts, newest first."""
+    return Rg.list_users(*load(spark, base_dir, "app_users"), **params)
+
+
+def run_list_actuators(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """Active actuators, or all of one node."""
+    return Rg.list_actuators(*load(spark, base_dir, "actuators"), **params)
+
+
+def run_list_zones(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """Active zones in grid order."""
+    return Rg.list_zones(*load(spark, base_dir, "zones"), **params)
+
+
+LIST_NODES_SQL = """
+SELECT node_id, name, location, node_type, status, firmware_version, last_seen, created_at, updated_at,
+       count(*) OVER () AS total, CAST(ceil(count(*) OVER () / 20.0) AS BIGINT) AS pages
+FROM nodes ORDER BY node_id LIMIT 20
+"""
+
+LIST_USERS_SQL = """
+SELECT user_id, username, email, role, is_active, last_login, created_at, updated_at,
+       count(*) OVER () AS total, CAST(ceil(count(*) OVER () / 20.0) AS BIGINT) AS pages
+FROM app_users ORDER BY created_at DESC NULLS LAST, user_id LIMIT 20
+"""
+
+LIST_ACTUATORS_SQL = """
+SELECT actuator_id, node_id, zone_id, actuator_type, pin_number, max_runtime_seconds, current_state, is_active
+FROM actuators WHERE is_active
+"""
+
+LIST_ZONES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY row_number, column_number, zone_id) AS INT) AS position, zone_id, name,
+       row_number, column_number, plant_type, planting_date, target_temperature, target_humidity,
+       target_soil_moisture, irrigation_schedule, status
+FROM zones WHERE status = 'active'
+"""
+
+
 def run_search_nodes(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """Nodes matching a search by name or location."""
     return Rg.search_nodes(*load(spark, base_dir, "nodes"), **params)

@@ -216,3 +216,14 @@ WINDOW w AS (PARTITION BY actuator_id ORDER BY time)
 def run_actuator_state_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """On and off intervals per actuator."""
     return Ac.actuator_state_timeline(*load(spark, base_dir, "actuator_events"))
+
+
+def run_filter_actuator_events(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """Stored actuator events in a time range with optional filters."""
+    return Ac.filter_actuator_events(*load(spark, base_dir, "actuator_events"), **params)
+
+
+FILTER_ACTUATOR_EVENTS_SQL = """
+SELECT * FROM actuator_events
+WHERE time BETWEEN TIMESTAMPTZ '2026-03-29 00:00:00+00' AND TIMESTAMPTZ '2026-03-30 00:00:00+00'
+"""

@@ -25,10 +25,10 @@ from canopy.sources.tables import TABLE_DDL, table_path
 READING_COLUMNS = [c.split()[0] for c in TABLE_DDL["sensor_readings"].split(", ")]
 
 
-def _loaded(spark: SparkSession, base_dir: str, table: str, label: str | None = None) -> str:
+def _loaded(spark: SparkSession, base_dir: str, table: str, label: str | None = None, defaults: bool = True) -> str:
     use_utc(spark)
     name = S.new_table_name(label or table)
-    S.load_time_series(spark, table_path(base_dir, table), name, scratch_path(spark, name), table)
+    S.load_time_series(spark, table_path(base_dir, table), name, scratch_path(spark, name), table, defaults)
     return name
 
 
@@ -46,7 +46,7 @@ def run_apply_retention(
     spark: SparkSession, base_dir: str, table: str = "sensor_readings", as_of="2026-03-30T00:00:00Z"
 ) -> DataFrame:
     """Drop chunks past the retention horizon and return the remaining rows."""
-    name = _loaded(spark, base_dir, table)
+    name = _loaded(spark, base_dir, table, defaults=False)
     S.apply_retention(spark, name, table, as_of)
     return _rows(spark, name)
 
@@ -67,7 +67,7 @@ def run_compact_partitions(
     spark: SparkSession, base_dir: str, table: str = "sensor_readings", as_of="2026-03-30T00:00:00Z"
 ) -> DataFrame:
     """Compact old chunks and return the table's rows afterwards."""
-    name = _loaded(spark, base_dir, table)
+    name = _loaded(spark, base_dir, table, defaults=False)
     S.compact_partitions(spark, name, table, as_of, scratch_path(spark, f"{name}_log"))
     return _rows(spark, name)
 
@@ -139,7 +139,6 @@ def run_refresh_rollup(
     (raw,) = load(spark, base_dir, ROLLUP_VIEWS[view].source)
     name = _store(spark, view, raw)
     RS.refresh_rollup(spark, name, view, raw, as_of)
-    RS.refresh_rollup(spark, name, view, raw, as_of)
     metrics = S.new_table_name("system_metrics")
     S.create_timeseries_table(spark, metrics, "system_metrics", scratch_path(spark, metrics))
     done = spark.createDataFrame(
@@ -191,7 +190,7 @@ FROM sensor_readings
 
 APPLY_RETENTION_SQL = """
 SELECT time AT TIME ZONE 'UTC' AS time, node_id, zone_id, sensor_id, sensor_type, value, unit,
-       coalesce(quality, 'good') AS quality, coalesce(metadata, '{}') AS metadata
+       quality, metadata
 FROM sensor_readings
 WHERE date_trunc('day', time AT TIME ZONE 'UTC') + INTERVAL 1 DAY > TIMESTAMP '2025-03-30 00:00:00'
 """
@@ -204,7 +203,7 @@ WHERE timestamp IS NULL OR timestamp >= TIMESTAMPTZ '2026-06-15 00:00:00+00' - I
 
 COMPACT_PARTITIONS_SQL = """
 SELECT time AT TIME ZONE 'UTC' AS time, node_id, zone_id, sensor_id, sensor_type, value, unit,
-       coalesce(quality, 'good') AS quality, coalesce(metadata, '{}') AS metadata
+       quality, metadata
 FROM sensor_readings
 """
 
