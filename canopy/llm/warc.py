@@ -89,7 +89,7 @@ class ArchiveWriter(DataSourceWriter):
         store, folder = fs.FileSystem.from_uri(self.path)
         store.create_dir(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(f"{folder}/{name}", buffer_size=1 << 20) as out:
+        with store.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as out:
             for row in iterator:
                 record = io.BytesIO()
                 write_record(record, row)
