@@ -1,22 +1,19 @@
 """Validation and application of requested registry changes.
 
-Validation is a per-row check. Application is ordered: each change sees the
-earlier ones. Its ordering constraints only reach within a dependency domain
-(all users, for e-mail uniqueness, admin counts and actor roles; each zone;
-each node with its sensors and actuators, for parents and device counts), so
-changes are folded per domain in ``seq`` order inside ``applyInPandas`` and
-domains run in parallel.
+Validation is a per-row check. Application is ordered: whether a change applies
+may depend on any earlier one, through its own entity, its parent node, a node's
+devices, an e-mail address, its actor's role or the number of active admins. All
+of these are counts of who holds something just before the change, so they come
+from running totals by ``seq`` and no group of entities meets in one place.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.vocab import ACTUATOR_TYPES, NODE_STATUS, SENSOR_TYPES, USER_ROLES
+from canopy.session import shared_dir
 from canopy.sources.tables import schema_of
 
 ENTITY_TABLE = {"node": "nodes", "sensor": "sensors", "actuator": "actuators", "zone": "zones", "user": "app_users"}
@@ -89,208 +86,209 @@ def validate_registry_changes(changes: DataFrame) -> DataFrame:
     return d.select("seq", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
 
 
-OUTCOME_SCHEMA = "kind string, seq long, applied boolean, reason string, entity_type string, record string"
-
-
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one domain's changes in ``seq`` order to its registry rows."""
-    state: dict[tuple[str, str], dict] = {}
-    for r in pdf[pdf["kind"] == "row"].itertuples():
-        state[(r.entity_type, r.entity_id)] = json.loads(r.record)
-    changes = pdf[pdf["kind"] == "change"].sort_values("seq")
-    out = []
-
-    def active_admins():
-        return [k for k, u in state.items() if k[0] == "user" and u.get("role") == "admin" and u.get("is_active") is not False]
-
-    for c in changes.itertuples():
-        et, eid, op = c.entity_type, c.entity_id, c.op
-        key = (et, eid)
-        try:
-            patch = json.loads(c.patch) if isinstance(c.patch, str) else None
-        except ValueError:
-            patch = None
-        patch = patch if isinstance(patch, dict) else {}
-        cur = state.get(key)
-        reason = None
-        if et not in ENTITY_KEY or op not in ("insert", "update", "delete", "activate", "deactivate"):
-            reason = "invalid"
-        elif op == "insert":
-            if cur is not None:
-                reason = "id_taken"
-            elif et in ("sensor", "actuator") and patch.get("node_id") is not None and ("node", patch["node_id"]) not in state:
-                reason = "no_parent"
-        elif cur is None:
-            reason = "not_found"
-        if reason is None and not c.valid:
-            reason = "invalid"
-        if reason is None and et == "user":
-            email = patch.get("email")
-            if op in ("insert", "update") and email is not None and any(
-                k[0] == "user" and k != key and u.get("email") == email for k, u in state.items()
-            ):
-                reason = "email_taken"
-            actor = state.get(("user", c.actor_id)) if isinstance(c.actor_id, str) else None
-            if reason is None and op == "update" and "role" in patch and cur is not None and patch["role"] != cur.get("role"):
-                if actor is None or actor.get("role") != "admin":
-                    reason = "not_admin"
-            if reason is None and op in ("deactivate", "delete") and c.actor_id == eid:
-                reason = "self"
-            if reason is None and cur is not None and cur.get("role") == "admin" and cur.get("is_active") is not False:
-                losing = op in ("deactivate", "delete") or (op == "update" and patch.get("role", "admin") != "admin") or (
-                    op == "update" and patch.get("is_active") is False
-                )
-                if losing and len(active_admins()) <= 1:
-                    reason = "last_admin"
-        if reason is None and et == "node" and op == "delete":
-            if any(k[0] in ("sensor", "actuator") and d.get("node_id") == eid for k, d in state.items()):
-                reason = "has_devices"
-        if reason is None:
-            stamp = c.changed_at
-            if op == "insert":
-                rec = {ENTITY_KEY[et]: eid}
-                rec.update({k: v for k, v in patch.items() if k != ENTITY_KEY[et]})
-                if et == "node":
-                    rec["status"] = "inactive"
-                    rec.setdefault("node_type", "greenhouse")
-                    rec.setdefault("configuration", "{}")
-                if et in ("sensor", "actuator", "user"):
-                    rec["is_active"] = True
-                if et == "sensor":
-                    if not rec.get("calibration_multiplier"):
-                        rec["calibration_multiplier"] = 1
-                    if rec.get("calibration_offset") is None:
-                        rec["calibration_offset"] = 0
-                if et == "actuator":
-                    if not rec.get("max_runtime_seconds"):
-                        rec["max_runtime_seconds"] = 300
-                    rec.setdefault("current_state", False)
-                if et == "user":
-                    rec.setdefault("role", "viewer")
-                rec["created_at"] = stamp
-                rec["updated_at"] = stamp
-                state[key] = rec
-            elif op == "update":
-                clears = et in ("sensor", "zone", "actuator")
-                for k, v in patch.items():
-                    if k == ENTITY_KEY[et]:
-                        continue
-                    if v is None and not clears:
-                        continue
-                    cur[k] = v
-                cur["updated_at"] = stamp
-            elif op in ("activate", "deactivate"):
-                if et == "node":
-                    cur["status"] = "active" if op == "activate" else "inactive"
-                else:
-                    cur["is_active"] = op == "activate"
-                cur["updated_at"] = stamp
-            else:
-                del state[key]
-                if et == "zone":
-                    for k, d in state.items():
-                        if k[0] in ("sensor", "actuator") and d.get("zone_id") == eid:
-                            d["zone_id"] = None
-        out.append(("change", int(c.seq), reason is None, reason, et, None))
-    for (et, _), rec in state.items():
-        out.append(("row", None, None, None, et, json.dumps(rec, default=str)))
-    return pd.DataFrame(out, columns=["kind", "seq", "applied", "reason", "entity_type", "record"])
-
-
-def _families(changes: DataFrame, registries: dict[str, DataFrame]) -> DataFrame:
-    """The dependency domain of every entity: user, zone:<id> or node:<id>."""
-    dev_nodes = []
-    for et in ("sensor", "actuator"):
-        reg = registries[et].select(F.lit(et).alias("entity_type"), F.col(ENTITY_KEY[et]).alias("entity_id"), F.col("node_id").alias("_n"), F.lit(0).alias("_o"))
-        dev_nodes.append(reg)
-    inserted = changes.where(F.col("entity_type").isin("sensor", "actuator") & (F.col("op") == "insert")).select(
-        "entity_type", "entity_id", F.get_json_object("patch", "$.node_id").alias("_n"), F.col("seq").alias("_o")
-    )
-    devices = dev_nodes[0].unionByName(dev_nodes[1]).unionByName(inserted)
-    first = devices.groupBy("entity_type", "entity_id").agg(F.min_by("_n", "_o").alias("_n"))
-    return first.select(
-        "entity_type", "entity_id",
-        F.when(F.col("_n").isNotNull(), F.concat(F.lit("node:"), F.col("_n")))
-        .otherwise(F.concat(F.lit("device:"), F.col("entity_type"), F.lit(":"), F.col("entity_id")))
-        .alias("_domain"),
-    )
+# Values of an insert's absent fields; for the multiplier and the runtime, 0 counts as absent.
+INSERT_DEFAULTS = {
+    ("node", "node_type"): "greenhouse", ("node", "configuration"): "{}",
+    ("sensor", "calibration_multiplier"): 1, ("sensor", "calibration_offset"): 0,
+    ("actuator", "max_runtime_seconds"): 300, ("actuator", "current_state"): False,
+    ("user", "role"): "viewer",
+}
+OPS = ["insert", "update", "delete", "activate", "deactivate"]
+# Entities whose fields an explicit null in an update clears.
+CLEARED_BY_NULL = ["sensor", "actuator", "zone"]
+# Changes are counted in slices of this many sequence numbers, so a busy key is spread over tasks.
+SLICE = 50_000
 
 
-def _domain(et: Column, eid: Column, fam: Column) -> Column:
-    return (
-        F.when(et == "user", F.lit("user"))
-        .when(et == "zone", F.concat(F.lit("zone:"), eid))
-        .when(et == "node", F.concat(F.lit("node:"), eid))
-        .otherwise(F.coalesce(fam, F.concat(F.lit("device:"), et, F.lit(":"), eid)))
+def _stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
+def _holds(et: Column, eid: Column, there: Column, node: Column, email: Column, role: Column, active: Column) -> Column:
+    """What an entity in a given state counts as, one text for each thing a later change may ask about."""
+    admin = (et == "user") & (role == "admin")
+    texts = F.array(
+        F.when(et == "node", F.concat(F.lit("node "), eid)),
+        F.when(et.isin("sensor", "actuator"), F.concat(F.lit("device of "), node)),
+        F.when(et == "user", F.concat(F.lit("email "), email)),
+        F.when(admin, F.concat(F.lit("admin "), eid)),
+        F.when(admin & F.coalesce(active, F.lit(True)), F.lit("active admin")),
     )
+    return F.when(there, F.array_compact(texts)).otherwise(F.array().cast("array<string>"))
+
+
+def _requests(changes: DataFrame, registries: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Each change with its entity's stored state and its questions; and the stored count for each question."""
+    states = None
+    for et, df in registries.items():
+        field = lambda name, kind: (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(f"old_{name}")
+        rows = df.select(
+            F.lit(et).alias("entity_type"), F.col(ENTITY_KEY[et]).alias("entity_id"), F.lit(True).alias("stored"),
+            field("node_id", "string"), field("email", "string"), field("role", "string"), field("is_active", "boolean"),
+        )
+        states = rows if states is None else states.unionByName(rows)
+    et, op, eid = F.col("entity_type"), F.col("op"), F.col("entity_id")
+    text = lambda name: F.get_json_object("patch", f"$.{name}")
+    rows = changes.join(validate_registry_changes(changes).select("seq", "valid"), "seq").withColumns({
+        "node_id": text("node_id"), "email": text("email"), "role": text("role"), "is_active": text("is_active").cast("boolean"),
+        "sets_node": F.coalesce(F.array_contains(F.json_object_keys("patch"), "node_id"), F.lit(False)),
+    })
+    user, writes = et == "user", op.isin("insert", "update")
+    ask = lambda when, name, key: F.when(when, F.struct(F.lit(name).alias("name"), key.alias("key")))
+    asks = F.array_compact(F.array(
+        ask(et.isin("sensor", "actuator") & (op == "insert") & F.col("node_id").isNotNull(), "parent", F.concat(F.lit("node "), "node_id")),
+        ask((et == "node") & (op == "delete"), "devices", F.concat(F.lit("device of "), eid)),
+        ask(user & writes & F.col("email").isNotNull(), "email", F.concat(F.lit("email "), "email")),
+        ask(user & (op == "update") & F.col("role").isNotNull() & F.col("actor_id").isNotNull(), "actor", F.concat(F.lit("admin "), "actor_id")),
+        ask(user & (op != "insert"), "admins", F.lit("active admin")),
+    ))
+    rows = _stored(rows.withColumn("asks", asks).join(states, ["entity_type", "entity_id"], "left"))
+    keys = rows.select(F.explode("asks.key").alias("key")).distinct()
+    old = [F.col(f"old_{name}") for name in ("node_id", "email", "role", "is_active")]
+    held = states.select(F.explode(_holds(et, eid, F.lit(True), *old)).alias("key"))
+    return rows, _stored(held.join(keys, "key", "left_semi").groupBy("key").agg(F.count("*").alias("at_first")))
+
+
+def _judged(rows: DataFrame, at_first: DataFrame) -> DataFrame:
+    """``(seq, reason, settled)``: each change's reason if all earlier ones have the ``reason`` that ``rows`` gives.
+
+    ``settled`` tells that the reason is the given one.
+    """
+    et, op, done = F.col("entity_type"), F.col("op"), F.col("reason").isNull()
+    own = Window.partitionBy("entity_type", "entity_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    insert, update = op == "insert", op == "update"
+    given = lambda name: F.when(update & F.col(name).isNotNull(), F.struct(name))
+    sets = {  # the value that an applied change gives a field, in a struct since it may be null
+        "node_id": F.when(insert | update & F.col("sets_node"), F.struct("node_id")),
+        "email": F.when(insert, F.struct("email")).otherwise(given("email")),
+        "role": F.when(insert, F.struct(F.coalesce("role", F.lit("viewer")).alias("role"))).otherwise(given("role")),
+        "is_active": F.when(op.isin("insert", "activate", "deactivate"), F.struct((op != "deactivate").alias("is_active"))).otherwise(given("is_active")),
+    }
+    # An insert refused since the ID is taken also shows that the entity exists, and likewise for deletes.
+    there = F.when(insert & (done | (F.col("reason") == "id_taken")), True).when((op == "delete") & (done | (F.col("reason") == "not_found")), False)
+    rows = rows.withColumns({f"set_{name}": F.when(done, value) for name, value in sets.items()} | {"shows": there})
+    before = {"was_there": F.coalesce(F.last("shows", True).over(own), "stored", F.lit(False))}
+    for name in sets:
+        last = F.last(f"set_{name}", True).over(own)
+        before[f"was_{name}"] = F.when(last.isNull(), F.col(f"old_{name}")).otherwise(last[name])
+    rows = rows.withColumns(before)
+    state = [F.col(f"was_{name}") for name in sets]
+    after = [F.when(F.col(f"set_{name}").isNull(), F.col(f"was_{name}")).otherwise(F.col(f"set_{name}")[name]) for name in sets]
+    held = _holds(et, F.col("entity_id"), F.col("was_there"), *state)
+    holds = F.when(done, _holds(et, F.col("entity_id"), op != "delete", *after)).otherwise(held)
+    rows = rows.withColumns({"held": held, "holds": holds})
+
+    # Count, for each question, who holds its key just before the change.
+    step = lambda keys, n: F.transform(keys, lambda k: F.struct(F.lit(None).cast("string").alias("name"), k.alias("key"), F.lit(n).alias("n")))
+    asked = F.transform("asks", lambda a: F.struct(a["name"].alias("name"), a["key"].alias("key"), F.lit(0).alias("n")))
+    lost, won = F.array_except("held", "holds"), F.array_except("holds", "held")
+    events = rows.select("seq", F.floor(F.col("seq") / SLICE).alias("slice"), F.inline(F.concat(asked, step(lost, -1), step(won, 1))))
+    slices = events.groupBy("key", "slice").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("key", "slice", F.sum("n").over(earlier).alias("at_slice"))
+    within = Window.partitionBy("key", "slice").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    events = events.withColumn("n", F.coalesce(F.sum("n").over(within), F.lit(0))).where("name is not null")
+    events = events.join(slices, ["key", "slice"]).join(at_first, "key", "left")
+    count = F.col("n") + F.coalesce("at_slice", F.lit(0)) + F.coalesce("at_first", F.lit(0))
+    answers = events.groupBy("seq").agg(F.map_from_entries(F.collect_list(F.struct("name", count))).alias("counts"))
+
+    rows = rows.join(answers, "seq", "left")
+    n = lambda name: F.coalesce(F.col("counts")[name], F.lit(0))
+    user, same_mail = et == "user", F.coalesce(F.col("was_there") & (F.col("was_email") == F.col("email")), F.lit(False))
+    loses = op.isin("deactivate", "delete") | update & ((F.col("role") != "admin") | ~F.col("is_active"))
+    checks = [
+        (~F.coalesce(et.isin(*ENTITY_KEY) & op.isin(*OPS), F.lit(False)), "invalid"),
+        (insert & F.col("was_there"), "id_taken"),
+        (insert & et.isin("sensor", "actuator") & F.col("node_id").isNotNull() & (n("parent") == 0), "no_parent"),
+        (~insert & ~F.col("was_there"), "not_found"),
+        (~F.col("valid"), "invalid"),
+        (user & op.isin("insert", "update") & F.col("email").isNotNull() & (n("email") > same_mail.cast("int")), "email_taken"),
+        (user & update & F.col("role").isNotNull() & ~F.col("role").eqNullSafe(F.col("was_role")) & (n("actor") == 0), "not_admin"),
+        (user & op.isin("deactivate", "delete") & (F.col("actor_id") == F.col("entity_id")), "self"),
+        (user & loses & F.array_contains("held", "active admin") & (n("admins") <= 1), "last_admin"),
+        ((et == "node") & (op == "delete") & (n("devices") > 0), "has_devices"),
+    ]
+    reason = F.coalesce(*[F.when(test, F.lit(name)) for test, name in checks])
+    return rows.select("seq", reason.alias("reason"), reason.eqNullSafe(F.col("reason")).alias("settled"))
 
 
-def fold_registry_changes(changes: DataFrame, registries: dict[str, DataFrame]) -> DataFrame:
-    """Change outcomes and final registry rows (as JSON records) from the per-domain folds.
+def change_outcomes(changes: DataFrame, registries: dict[str, DataFrame]) -> DataFrame:
+    """``changes`` with ``reason``, null for those that apply when all are tried in ``seq`` order.
 
     ``registries`` maps entity type (node, sensor, actuator, zone, user) to its
-    current snapshot. A sensor or actuator belongs to the domain of the node it
-    first belonged to; a later update that moves it to another node is applied
-    but not seen by that node's device check.
+    current snapshot. All changes are judged at once under a guess of which ones
+    apply, then again under the outcome, until nothing changes. A change depends
+    on earlier ones only, so each pass settles at least the first open one, and in
+    practice all but those at the end of a chain of refusals.
     """
-    checked = changes.join(validate_registry_changes(changes).select("seq", "valid"), "seq")
-    fam = _families(changes, registries)
-    rows = None
-    for et, df in registries.items():
-        r = df.select(
-            F.lit("row").alias("kind"), F.lit(et).alias("entity_type"), F.col(ENTITY_KEY[et]).alias("entity_id"),
-            F.to_json(F.struct(*df.columns)).alias("record"),
-        )
-        rows = r if rows is None else rows.unionByName(r)
-    rows = rows.withColumns(
-        {
-            "seq": F.lit(None).cast("long"), "op": F.lit(None).cast("string"), "patch": F.lit(None).cast("string"),
-            "actor_id": F.lit(None).cast("string"), "changed_at": F.lit(None).cast("string"),
-            "valid": F.lit(None).cast("boolean"),
-        }
-    )
-    ch = checked.select(
-        F.lit("change").alias("kind"), "entity_type", "entity_id", F.lit(None).cast("string").alias("record"),
-        "seq", "op", "patch", "actor_id",
-        F.date_format("changed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("changed_at"), "valid",
-    )
-    both = rows.unionByName(ch).join(fam, ["entity_type", "entity_id"], "left")
-    both = both.withColumn("_domain", _domain(F.col("entity_type"), F.col("entity_id"), F.col("_domain")))
-    return both.groupBy("_domain").applyInPandas(_fold, OUTCOME_SCHEMA)
-
-
-def split_fold(
-    folded: DataFrame, changes: DataFrame, entity_types: list[str]
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Outcome per change and typed registry snapshots from ``fold_registry_changes``' rows."""
-    outcomes = folded.where(F.col("kind") == "change").join(
-        changes.select("seq", "entity_type", "entity_id", "op"), ["seq", "entity_type"]
-    ).select("seq", "entity_type", "entity_id", "op", "applied", "reason")
-    snapshots = {}
-    for et in entity_types:
-        schema = schema_of(ENTITY_TABLE[et])
-        recs = folded.where((F.col("kind") == "row") & (F.col("entity_type") == et))
-        snapshots[et] = recs.select(F.from_json("record", schema).alias("r")).select("r.*")
-    # A deleted zone's devices lose their zone; devices fold in their node's domain.
-    if "zone" in snapshots:
-        gone = (
-            outcomes.where((F.col("entity_type") == "zone") & (F.col("op") == "delete") & F.col("applied"))
-            .select(F.col("entity_id").alias("zone_id"))
-            .join(snapshots["zone"].select("zone_id"), "zone_id", "left_anti")
-            .distinct()
-            .withColumn("_gone", F.lit(True))
-        )
-        for et in ("sensor", "actuator"):
-            if et in snapshots:
-                snap = snapshots[et]
-                snapshots[et] = (
-                    snap.join(F.broadcast(gone), "zone_id", "left")
-                    .withColumn("zone_id", F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("zone_id")))
-                    .select(*snap.columns)
-                )
-    return outcomes, snapshots
+    rows, at_first = _requests(changes, registries)
+    guess = rows.select("seq", F.when(~F.col("valid"), F.lit("invalid")).alias("reason"))
+    while True:
+        judged = _stored(_judged(rows.join(guess, "seq"), at_first))
+        guess = judged.select("seq", "reason")
+        if judged.where("not settled").isEmpty():
+            return changes.join(guess, "seq")
+
+
+def _written(et: str, name: str, kind: str) -> tuple[Column, Column]:
+    """Whether an applied change writes a column of its registry, and the value it writes."""
+    op, value, at = F.col("op"), F.col("p")[name], F.col("changed_at")
+    insert, switch = op == "insert", op.isin("activate", "deactivate")
+    if name == "updated_at":
+        return F.lit(True), at
+    if name == ENTITY_KEY[et]:
+        return insert, F.col("entity_id")
+    present = F.coalesce(F.array_contains(F.json_object_keys("patch"), name), F.lit(False))
+    writes = insert | (op == "update") & present & (F.lit(et in CLEARED_BY_NULL) | value.isNotNull())
+    if name == "created_at":
+        return writes, F.when(insert, at).otherwise(value)
+    if et == "node" and name == "status":
+        return writes | switch, F.when(insert | (op == "deactivate"), "inactive").when(op == "activate", "active").otherwise(value)
+    if name == "is_active":
+        return writes | switch, F.when(insert | switch, op != "deactivate").otherwise(value)
+    if (et, name) in INSERT_DEFAULTS:
+        default = F.lit(INSERT_DEFAULTS[et, name]).cast(kind)
+        empty = value.isNull() | (value == 0) if name in ("calibration_multiplier", "max_runtime_seconds") else value.isNull()
+        return writes, F.when(insert & empty, default).otherwise(value)
+    return writes, value
+
+
+def _snapshot(et: str, registry: DataFrame, applied: DataFrame) -> DataFrame:
+    """A registry after its applied changes; ``zone_seq`` is the change that set a row's zone, 0 for none."""
+    fields = {f.name: f.dataType.simpleString() for f in schema_of(ENTITY_TABLE[et]) if f.name in registry.columns}
+    rows = applied.where(F.col("entity_type") == et).withColumn("p", F.from_json("patch", schema_of(ENTITY_TABLE[et])))
+    last = [F.max_by("op", "seq").alias("last_op")]
+    for name, kind in fields.items():
+        writes, value = _written(et, name, kind)
+        last.append(F.max_by(F.struct(value.cast(kind).alias("v")), F.when(writes, F.col("seq"))).alias(f"new_{name}"))
+        if name == "zone_id":
+            last.append(F.max(F.when(writes, F.col("seq"))).alias("zone_seq"))
+    news = rows.groupBy(F.col("entity_id").alias("changed_id")).agg(*last)
+    both = registry.join(news, F.col(ENTITY_KEY[et]) == F.col("changed_id"), "full").where("last_op is null or last_op <> 'delete'")
+    kept = [F.when(F.col(f"new_{c}").isNull(), F.col(c)).otherwise(F.col(f"new_{c}")["v"]).alias(c) if c in fields else F.col(c) for c in registry.columns]
+    return both.select(*kept, *(["zone_seq"] if et in ("sensor", "actuator") else []))
 
 
 def apply_registry_changes(changes: DataFrame, registries: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Outcome per change and the registry snapshots after all applied changes (lazy)."""
-    return split_fold(fold_registry_changes(changes, registries), changes, list(registries))
+    """Outcome per change, and the registry snapshots after all applied changes.
+
+    Rows that no change names stay as they are, but devices lose a zone that was
+    deleted after they were put there, even if it was created again since.
+    """
+    judged = _stored(change_outcomes(changes, registries))
+    applied = judged.where("reason is null")
+    gone = applied.where("entity_type = 'zone' and op = 'delete'").groupBy(F.col("entity_id").alias("gone_id")).agg(F.max("seq").alias("gone_seq"))
+    snapshots = {}
+    for et, registry in registries.items():
+        rows = _snapshot(et, registry, applied)
+        if et in ("sensor", "actuator"):
+            rows = rows.join(gone, F.col("zone_id") == F.col("gone_id"), "left")
+            left = F.col("gone_seq").isNotNull() & (F.col("zone_seq").isNull() | (F.col("gone_seq") > F.col("zone_seq")))
+            rows = rows.withColumn("zone_id", F.when(~left, F.col("zone_id"))).select(*registry.columns)
+        snapshots[et] = rows
+    outcomes = judged.select("seq", "entity_type", "entity_id", "op", F.col("reason").isNull().alias("applied"), "reason")
+    return outcomes, snapshots

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canopy.functions.timeexpr import as_datetime, ts
 from canopy.operators import fleet as Fl
 from canopy.operators import registry as Rg
 from canopy.plans.common import load
+from canopy.session import scratch_path, use_utc
+from canopy.sources.tables import schema_of, table_path
 
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
 
@@ -435,32 +439,29 @@ def run_validate_registry_changes(spark: SparkSession, base_dir: str) -> DataFra
     return validate_registry_changes(*load(spark, base_dir, "registry_changes"))
 
 
-def apply_registry_files(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Apply requested changes and write outcomes plus new snapshots of the five registries.
+def apply_registry_files(spark: SparkSession, changes_path: str, registry_dir: str, out_dir: str, as_of=None) -> dict[str, str]:
+    """Apply the changes requested up to ``as_of`` and write outcomes and new snapshots of the five registries.
 
-    The folds run once: their rows are written first and every output is
-    derived from what was written.
+    ``out_dir`` must not hold any of them yet. Returns each output's path.
     """
-    from canopy.operators.registry_changes import ENTITY_TABLE, fold_registry_changes, split_fold
-
-    changes, *regs = load(spark, base_dir, "registry_changes", "nodes", "sensors", "actuators", "zones", "app_users")
-    registries = dict(zip(["node", "sensor", "actuator", "zone", "user"], regs))
-    folded_path = f"{out_dir}/folded"
-    fold_registry_changes(changes, registries).write.mode("overwrite").parquet(folded_path)
-    outcomes, snapshots = split_fold(spark.read.parquet(folded_path), changes, list(registries))
-    paths = {"outcomes": f"{out_dir}/outcomes"}
-    outcomes.write.mode("overwrite").parquet(paths["outcomes"])
-    for et, snap in snapshots.items():
-        paths[ENTITY_TABLE[et]] = f"{out_dir}/{ENTITY_TABLE[et]}"
-        snap.write.mode("overwrite").parquet(paths[ENTITY_TABLE[et]])
+    from canopy.operators.registry_changes import ENTITY_TABLE, apply_registry_changes
+
+    use_utc(spark)
+    changes = spark.read.schema(schema_of("registry_changes")).parquet(changes_path)
+    if as_of is not None:
+        changes = changes.where(F.col("changed_at") <= ts(as_datetime(as_of)))
+    outcomes, snapshots = apply_registry_changes(changes, dict(zip(ENTITY_TABLE, load(spark, registry_dir, *ENTITY_TABLE.values()), strict=True)))
+    outputs = {"outcomes": outcomes} | {ENTITY_TABLE[et]: snapshot for et, snapshot in snapshots.items()}
+    paths = {name: table_path(out_dir, name) for name in outputs}
+    for name, rows in outputs.items():
+        rows.write.parquet(paths[name])
     return paths
 
 
 def run_apply_registry_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply requested registry changes into new snapshots; return each change's outcome."""
-    from canopy.session import scratch_path
-
-    paths = apply_registry_files(spark, base_dir, out_dir or scratch_path(spark, "registry"))
+    out_dir = out_dir or scratch_path(spark, "registry")
+    paths = apply_registry_files(spark, table_path(base_dir, "registry_changes"), base_dir, out_dir)
     return spark.read.parquet(paths["outcomes"])
 
 
