@@ -227,86 +227,6 @@ def zone_aggregates(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     return rows.select(*out)
 
 
-def _stream_measures(name: str) -> tuple[list[str], list[Column], str | None]:
-    """Keys, measures and row filter of a view in a form streaming aggregation accepts.
-
-    Streams group by ``window()`` so the watermark can evict closed buckets, and
-    count distinct values with ``size(collect_set(...))``.
-    """
-    if name == "hourly_sensor_stats":
-        return ["node_id", "zone_id", "sensor_type"], [
-            mean("value").alias("avg_value"), F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"), F.stddev_samp("value").alias("stddev_value"),
-            F.count(F.lit(1)).alias("data_points"), F.count_if(_good()).alias("good_data_points"),
-            F.count_if(F.col("quality") == "bad").alias("bad_data_points"),
-        ], None
-    if name == "daily_sensor_stats":
-        q = F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        return ["node_id", "zone_id", "sensor_type"], [
-            mean("value").alias("avg_value"), F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"), F.stddev_samp("value").alias("stddev_value"),
-            F.count(F.lit(1)).alias("data_points"), q.alias("_q"),
-        ], None
-    if name == "zone_summary_15min":
-        return ["zone_id"], [
-            mean_where(_type_is("temperature"), "value").alias("avg_temperature"),
-            mean_where(_type_is("humidity"), "value").alias("avg_humidity"),
-            mean_where(_type_is("soil_moisture"), "value").alias("avg_soil_moisture"),
-            mean_where(_type_is("light"), "value").alias("avg_light"),
-            F.count(F.lit(1)).alias("total_readings"),
-            F.size(F.collect_set("node_id")).cast("bigint").alias("active_nodes"),
-        ], "zone_id IS NOT NULL"
-    if name == "zone_summary_hourly":
-        return ["zone_id"], [
-            *_climate_extremes("temperature"), *_climate_extremes("humidity"),
-            *_climate_extremes("soil_moisture"),
-            mean_where(_type_is("light"), "value").alias("avg_light"),
-            F.count(F.lit(1)).alias("total_readings"),
-            F.size(F.collect_set("sensor_id")).cast("bigint").alias("active_sensors"),
-        ], "zone_id IS NOT NULL"
-    if name == "node_health_hourly":
-        return ["node_id"], [
-            mean("memory_usage_mb").alias("avg_memory_usage"), F.max("memory_usage_mb").alias("max_memory_usage"),
-            mean("cpu_usage_percent").alias("avg_cpu_usage"), F.max("cpu_usage_percent").alias("max_cpu_usage"),
-            mean("signal_strength").alias("avg_signal_strength"), F.count(F.lit(1)).alias("heartbeat_count"),
-            F.count_if(F.col("status") == "active").alias("active_count"),
-            F.count_if(F.col("status") == "error").alias("error_count"),
-        ], None
-    if name == "actuator_usage_daily":
-        return ["node_id", "zone_id", "actuator_id"], [
-            F.count(F.lit(1)).alias("activation_count"),
-            F.sum("duration_seconds").cast("bigint").alias("total_runtime_seconds"),
-            mean("duration_seconds").alias("avg_runtime_seconds"),
-            F.count_if(F.col("state")).alias("on_count"), F.count_if(~F.col("state")).alias("off_count"),
-        ], None
-    if name == "system_performance_hourly":
-        return ["metric_name"], [
-            mean("metric_value").alias("avg_value"), F.min("metric_value").alias("min_value"),
-            F.max("metric_value").alias("max_value"), F.count(F.lit(1)).alias("data_points"),
-            F.stddev_samp("metric_value").alias("stddev_value"),
-        ], None
-    raise KeyError(name)
-
-
-STREAM_WINDOW = {"15m": "15 minutes", "1h": "1 hour", "1d": "1 day"}
-
-
-def rollup_for_stream(view: "RollupView", rows: DataFrame) -> DataFrame:
-    """The view over a watermarked stream: tumbling ``window()`` buckets, same columns."""
-    keys, measures, where = _stream_measures(view.name)
-    if where:
-        rows = rows.where(where)
-    out = rows.groupBy(F.window(view.time_column, STREAM_WINDOW[view.width]).alias("_w"), *keys).agg(*measures)
-    out = out.withColumn("time_bucket", F.col("_w.start")).drop("_w")
-    if view.name == "daily_sensor_stats":
-        out = out.select(
-            "time_bucket", *keys, "avg_value", "min_value", "max_value", "stddev_value", "data_points",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-        )
-        return out
-    return out.select("time_bucket", *[c for c in out.columns if c != "time_bucket"])
-
-
 @dataclass(frozen=True)
 class RollupView:
     """A stored rollup: its source table, bucket width, definition and refresh policy."""
@@ -317,30 +237,29 @@ class RollupView:
     build: Callable[[DataFrame], DataFrame]
     start_offset: str
     end_offset: str
-    watermark: str
     time_column: str = "time"
 
 
 # Refresh policies: a bucket is recomputed while it starts within
-# [as_of - start_offset, as_of - end_offset); the watermark is start_offset - width.
+# [as_of - start_offset, as_of - end_offset).
 ROLLUP_VIEWS: dict[str, RollupView] = {
     "hourly_sensor_stats": RollupView(
-        "hourly_sensor_stats", "sensor_readings", "1h", hourly_sensor_stats, "3h", "1h", "2h"
+        "hourly_sensor_stats", "sensor_readings", "1h", hourly_sensor_stats, "3h", "1h"
     ),
     "daily_sensor_stats": RollupView(
-        "daily_sensor_stats", "sensor_readings", "1d", daily_sensor_stats, "2d", "1d", "1d"
+        "daily_sensor_stats", "sensor_readings", "1d", daily_sensor_stats, "2d", "1d"
     ),
     "zone_summary_15min": RollupView(
-        "zone_summary_15min", "sensor_readings", "15m", zone_summary_15min, "1h", "15m", "45m"
+        "zone_summary_15min", "sensor_readings", "15m", zone_summary_15min, "1h", "15m"
     ),
     "zone_summary_hourly": RollupView(
-        "zone_summary_hourly", "sensor_readings", "1h", zone_summary_hourly, "3h", "1h", "2h"
+        "zone_summary_hourly", "sensor_readings", "1h", zone_summary_hourly, "3h", "1h"
     ),
     "node_health_hourly": RollupView(
-        "node_health_hourly", "node_heartbeats", "1h", node_health_hourly, "3h", "1h", "2h"
+        "node_health_hourly", "node_heartbeats", "1h", node_health_hourly, "3h", "1h"
     ),
     "actuator_usage_daily": RollupView(
-        "actuator_usage_daily", "actuator_events", "1d", actuator_usage_daily, "2d", "1d", "1d"
+        "actuator_usage_daily", "actuator_events", "1d", actuator_usage_daily, "2d", "1d"
     ),
     "system_performance_hourly": RollupView(
         "system_performance_hourly",
@@ -349,6 +268,5 @@ ROLLUP_VIEWS: dict[str, RollupView] = {
         system_performance_hourly,
         "3h",
         "1h",
-        "2h",
     ),
 }
