@@ -75,11 +75,19 @@ def plus_seconds(col: Column, seconds: Column | int | float) -> Column:
     return F.timestamp_micros(F.unix_micros(col) + (s * F.lit(1_000_000)).cast("long"))
 
 
-def in_time_range(df: DataFrame, start, end, col: str = "time") -> DataFrame:
-    """Rows with ``start <= col <= end``; also prunes a ``day`` partition column if present."""
-    out = df.where(F.col(col).between(ts(start), ts(end)))
-    if "day" in df.columns:
-        out = out.where(
-            F.col("day").between(as_datetime(start).date(), as_datetime(end).date())
-        )
-    return out
+def in_time_range(df: DataFrame, start=None, end=None, col: str = "time", closed: str = "both") -> DataFrame:
+    """Rows whose time lies between ``start`` and ``end``; None leaves that side open.
+
+    ``closed`` names the bounds that belong to the range: ``both``, ``left`` or
+    ``right``. A ``day`` partition column, if present, is pruned to the same range.
+    """
+    time, day = F.col(col), F.col("day")
+    by_day = "day" in df.columns
+    if start is not None:
+        df = df.where(time > ts(start) if closed == "right" else time >= ts(start))
+        df = df.where(day >= as_datetime(start).date()) if by_day else df
+    if end is not None:
+        df = df.where(time < ts(end) if closed == "left" else time <= ts(end))
+        last = as_datetime(end) - dt.timedelta(microseconds=closed == "left")
+        df = df.where(day <= last.date()) if by_day else df
+    return df

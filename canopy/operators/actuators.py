@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.timeexpr import as_datetime, in_time_range, ts
+from canopy.functions.timeexpr import as_datetime, bucket, in_time_range, ts
 from canopy.operators.rollups import zone_summary_15min
 
 DEFAULT_MAX_RUNTIME = 300
@@ -22,7 +22,7 @@ def actuator_runtime_today(
     """On-time since UTC midnight per actuator and what remains of its per-run limit."""
     end = as_datetime(as_of)
     midnight = end.replace(hour=0, minute=0, second=0, microsecond=0)
-    on = events.where(F.col("state") & F.col("time").between(ts(midnight), ts(end)))
+    on = in_time_range(events, midnight, end).where("state")
     if actuator_id is not None:
         on = on.where(F.col("actuator_id") == actuator_id)
         actuators = actuators.where(F.col("actuator_id") == actuator_id)
@@ -149,16 +149,17 @@ def control_recommendations(
     auto_climate: bool = True,
     as_of="2026-03-30T00:00:00Z",
 ) -> DataFrame:
-    """Irrigate, ventilate or heat per zone from its latest quarter-hour summary."""
+    """Irrigate, ventilate or heat per zone from its latest quarter-hour summary.
+
+    Only the readings of each zone's newest bucket are summarised.
+    """
     end = as_datetime(as_of)
-    recent = readings.where(F.col("time") < ts(end + dt.timedelta(minutes=15)))
-    summary = zone_summary_15min(recent).where(F.col("time_bucket") < ts(end))
-    latest = summary.groupBy("zone_id").agg(
-        F.max(
-            F.struct(
-                "time_bucket", "avg_temperature", "avg_humidity", "avg_soil_moisture"
-            )
-        ).alias("b")
+    recent = in_time_range(readings, end=end + dt.timedelta(minutes=15), closed="left")
+    recent = recent.withColumn("_bucket", bucket("time", "15m")).where(F.col("_bucket") < ts(end))
+    newest = recent.groupBy("zone_id").agg(F.max("_bucket").alias("_bucket"))
+    summary = zone_summary_15min(recent.join(newest, ["zone_id", "_bucket"], "left_semi"))
+    latest = summary.select(
+        "zone_id", F.struct("time_bucket", "avg_temperature", "avg_humidity", "avg_soil_moisture").alias("b")
     )
     t, h, s = F.col("b.avg_temperature"), F.col("b.avg_humidity"), F.col("b.avg_soil_moisture")
     candidates = []

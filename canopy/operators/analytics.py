@@ -20,7 +20,6 @@ from canopy.functions.timeexpr import (
     as_datetime,
     bucket,
     in_time_range,
-    ts,
 )
 from canopy.functions.vocab import SENSOR_TYPES
 
@@ -363,9 +362,7 @@ def daily_overview(readings: DataFrame, day="2026-03-29") -> DataFrame:
     """Per type for one UTC day: count, mean, extremes, least-squares slope and trend."""
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
     start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-    rows = readings.where(
-        (F.col("time") >= ts(start)) & (F.col("time") < ts(start + dt.timedelta(days=1)))
-    )
+    rows = in_time_range(readings, start, start + dt.timedelta(days=1), closed="left")
     hours = (F.unix_micros("time") - F.lit(int(start.timestamp()) * 1_000_000)) / F.lit(3.6e9)
     stats = rows.groupBy("sensor_type").agg(
         F.count(F.lit(1)).alias("reading_count"),
@@ -385,9 +382,7 @@ def daily_overview(readings: DataFrame, day="2026-03-29") -> DataFrame:
 def recent_zone_averages(readings: DataFrame, as_of="2026-03-30T00:00:00Z") -> DataFrame:
     """Counts and means rounded to 2 places per zone, type and unit over ``(as_of - 1h, as_of]``."""
     end = as_datetime(as_of)
-    rows = readings.where(
-        (F.col("time") > ts(end - dt.timedelta(hours=1))) & (F.col("time") <= ts(end))
-    )
+    rows = in_time_range(readings, end - dt.timedelta(hours=1), end, closed="right")
     return rows.groupBy("zone_id", "sensor_type", "unit").agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.round(F.avg("value"), 2).cast("decimal(16,2)").alias("avg_value"),

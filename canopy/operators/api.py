@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sequence import sessionize
-from canopy.functions.timeexpr import as_datetime, ts
+from canopy.functions.timeexpr import as_datetime, in_time_range, ts
 from canopy.functions.vocab import ROLE_DEFAULTS
 
 
@@ -20,12 +20,12 @@ def api_usage_daily(
     """Requests per node, endpoint and UTC date for the ``days`` dates ending on ``as_of``'s date."""
     last = as_datetime(as_of).date()
     first = last - dt.timedelta(days=days - 1)
-    rows = api_logs.where(F.col("node_id").isNotNull() & F.col("timestamp").isNotNull())
+    rows = api_logs.where(F.col("node_id").isNotNull())
     if node_id is not None:
         rows = rows.where(F.col("node_id") == node_id)
     lo = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
     hi = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-    rows = rows.where((F.col("timestamp") >= ts(lo)) & (F.col("timestamp") < ts(hi)))
+    rows = in_time_range(rows, lo, hi, "timestamp", closed="left")
     return rows.groupBy("node_id", "endpoint", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("requests")
     )
@@ -34,7 +34,7 @@ def api_usage_daily(
 def api_traffic(api_logs: DataFrame, as_of="2026-03-30T00:00:00Z") -> DataFrame:
     """Request count, errors and mean response time over ``[as_of - 1h, as_of]``."""
     end = as_datetime(as_of)
-    rows = api_logs.where(F.col("timestamp").between(ts(end - dt.timedelta(hours=1)), ts(end)))
+    rows = in_time_range(api_logs, end - dt.timedelta(hours=1), end, "timestamp")
     return rows.agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") >= 400).alias("error_requests"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.measures import one_row_join
 from canopy.functions.sequence import neighbour_times, sessionize
-from canopy.functions.timeexpr import as_datetime, ts
+from canopy.functions.timeexpr import as_datetime, in_time_range, ts
 
 
 def _status_counts(nodes: DataFrame) -> list[Column]:
@@ -43,7 +43,7 @@ def system_health(
         F.count(F.lit(1)).alias("total_sensors"),
         F.count_if(F.col("is_active")).alias("active_sensors"),
     )
-    recent = readings.where(F.col("time").between(ts(end - dt.timedelta(hours=24)), ts(end)))
+    recent = in_time_range(readings, end - dt.timedelta(hours=24), end)
     r = recent.agg(
         F.count(F.lit(1)).alias("data_points_24h"),
         (
@@ -98,9 +98,9 @@ def recent_activity(
 ) -> DataFrame:
     """Readings and actuator commands in ``[as_of - 1h, as_of]``."""
     end = as_datetime(as_of)
-    window = F.col("time").between(ts(end - dt.timedelta(hours=1)), ts(end))
-    r = readings.where(window).agg(F.count(F.lit(1)).alias("readings_last_hour"))
-    e = events.where(window).agg(F.count(F.lit(1)).alias("commands_last_hour"))
+    start = end - dt.timedelta(hours=1)
+    r = in_time_range(readings, start, end).agg(F.count(F.lit(1)).alias("readings_last_hour"))
+    e = in_time_range(events, start, end).agg(F.count(F.lit(1)).alias("commands_last_hour"))
     return one_row_join(r, e)
 
 
@@ -114,7 +114,7 @@ def node_liveness(
     """Online, stale or offline per node from the age of its latest heartbeat."""
     end = as_datetime(as_of)
     latest = (
-        heartbeats.where(F.col("time") <= ts(end))
+        in_time_range(heartbeats, end=end)
         .groupBy("node_id")
         .agg(F.max("time").alias("last_heartbeat"))
     )
@@ -151,9 +151,7 @@ def node_uptime(
     end = as_datetime(as_of)
     start = end - dt.timedelta(days=days)
     times = (
-        heartbeats.where(
-            (F.col("time") >= ts(start - HEARTBEAT_COVER)) & (F.col("time") < ts(end))
-        )
+        in_time_range(heartbeats, start - HEARTBEAT_COVER, end, closed="left")
         .select("node_id", "time")
         .distinct()
     )
@@ -165,9 +163,7 @@ def node_uptime(
     piece = F.greatest(piece_end - F.greatest(t, F.lit(s_us)), F.lit(0))
     covered = linked.groupBy("node_id").agg(F.sum(piece).alias("_covered"))
     counts = (
-        heartbeats.where(
-            (F.col("time") >= ts(end - dt.timedelta(hours=24))) & (F.col("time") < ts(end))
-        )
+        in_time_range(heartbeats, end - dt.timedelta(hours=24), end, closed="left")
         .groupBy("node_id")
         .agg(F.count(F.lit(1)).alias("message_count_24h"))
     )
@@ -406,15 +402,15 @@ def fleet_daily_report(
 ) -> DataFrame:
     """One row per UTC day of the period with activity counts; zeros on empty days."""
     d0, d1 = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
-    lo = ts(dt.datetime(d0.year, d0.month, d0.day, tzinfo=dt.timezone.utc))
-    hi = ts(dt.datetime(d1.year, d1.month, d1.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1))
+    lo = dt.datetime(d0.year, d0.month, d0.day, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(d1.year, d1.month, d1.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
     spark = readings.sparkSession
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(d0), F.lit(d1), F.expr("INTERVAL 1 DAY"))).alias("day")
     )
 
     def in_period(df: DataFrame, col: str) -> DataFrame:
-        return df.where((F.col(col) >= lo) & (F.col(col) < hi)).withColumn("day", F.to_date(col))
+        return in_time_range(df, lo, hi, col, closed="left").withColumn("day", F.to_date(col))
 
     r = in_period(readings, "time").groupBy("day").agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("node_id").alias("reporting_nodes")
@@ -498,10 +494,10 @@ def liveness_transitions(heartbeats: DataFrame, ttl: int = 300, as_of="2026-03-3
 
     A node goes online at a heartbeat that follows no heartbeat, or one at least
     ``ttl`` older; it goes offline ``ttl`` after a heartbeat that no heartbeat
-    follows within ``ttl`` (if that instant is not after ``as_of``).
+    follows within ``ttl`` (if that instant is not after ``as_of``). With None
+    for ``as_of``, all heartbeats and transitions count.
     """
-    end = as_datetime(as_of)
-    times = heartbeats.where(F.col("time") <= ts(end)).select("node_id", "time").distinct()
+    times = in_time_range(heartbeats, end=as_of).select("node_id", "time").distinct()
     linked = neighbour_times(times, ["node_id"])
     ttl_us = int(ttl * 1_000_000)
     t = F.unix_micros("time")
@@ -509,10 +505,10 @@ def liveness_transitions(heartbeats: DataFrame, ttl: int = 300, as_of="2026-03-3
         "node_id", F.col("time").alias("event_time"), F.lit("online").alias("state")
     )
     off_at = F.timestamp_micros(t + ttl_us)
-    offline = linked.where(
-        (F.col("next_time").isNull() | (F.unix_micros("next_time") - t >= ttl_us)) & (off_at <= ts(end))
-    ).select("node_id", off_at.alias("event_time"), F.lit("offline").alias("state"))
-    return online.unionByName(offline)
+    offline = linked.where(F.col("next_time").isNull() | (F.unix_micros("next_time") - t >= ttl_us)).select(
+        "node_id", off_at.alias("event_time"), F.lit("offline").alias("state")
+    )
+    return in_time_range(online.unionByName(offline), end=as_of, col="event_time")
 
 
 def zone_target_deviation(readings: DataFrame, zones: DataFrame) -> DataFrame:
