@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.operators import analytics as A
 from canopy.operators import latest as L
 from canopy.operators import rollups
 from canopy.plans.common import load
+from canopy.session import scratch_path
+from canopy.sources import storage
 
 _DAY_RANGE = (
     "time BETWEEN TIMESTAMPTZ '2026-03-29 00:00:00+00' AND TIMESTAMPTZ '2026-03-30 00:00:00+00'"
@@ -317,8 +320,17 @@ def run_battery_levels(spark: SparkSession, base_dir: str, **params) -> DataFram
 
 
 def run_zone_aggregates(spark: SparkSession, base_dir: str, bucket_minutes: int = 60) -> DataFrame:
-    """Rows of the zone aggregate table at the given bucket width."""
-    return rollups.zone_aggregates(_readings(spark, base_dir), bucket_minutes)
+    """Fill a new zone aggregate table at the given bucket width and return its rows."""
+    name = storage.new_table_name("zone_aggregates")
+    storage.create_timeseries_table(spark, name, "zone_aggregates", scratch_path(spark, name))
+    append_zone_aggregates(_readings(spark, base_dir), name, bucket_minutes)
+    return spark.table(name).drop("metadata", "day")
+
+
+def append_zone_aggregates(readings: DataFrame, name: str, bucket_minutes: int = 60) -> None:
+    """Append the aggregates of ``readings`` to the day-partitioned zone aggregate table ``name``."""
+    rows = rollups.zone_aggregates(readings, bucket_minutes).withColumn("metadata", F.lit("{}"))
+    storage.append_timeseries(rows, name, "zone_aggregates")
 
 
 def write_series_json(docs: DataFrame, out_dir: str) -> str:
@@ -330,10 +342,6 @@ def write_series_json(docs: DataFrame, out_dir: str) -> str:
 
 def run_export_series_json(spark: SparkSession, base_dir: str, out_dir: str | None = None, **params) -> DataFrame:
     """Export bucketed history as one JSON document per node and day; return the written documents."""
-    from pyspark.sql import functions as F
-
-    from canopy.session import scratch_path
-
     path = write_series_json(
         A.export_series_json(_readings(spark, base_dir), **params), out_dir or scratch_path(spark, "series")
     )

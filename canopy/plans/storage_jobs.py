@@ -75,28 +75,17 @@ def run_compact_partitions(
 STATS_TABLES = ["sensor_readings", "actuator_events", "node_heartbeats", "system_metrics", "api_logs"]
 
 
-def _compacted_tables(spark: SparkSession, base_dir: str, as_of) -> dict[str, str]:
-    names = {}
-    for table in STATS_TABLES:
-        name = _loaded(spark, base_dir, table)
-        if table != "api_logs":
-            S.compact_partitions(spark, name, table, as_of, scratch_path(spark, f"{name}_log"))
-        names[table] = name
-    return names
+def run_storage_stats(spark: SparkSession, base_dir: str, logs: dict[str, str] | None = None) -> DataFrame:
+    """Sizes, partitions and compaction shares of the stored time-series tables."""
+    return S.storage_stats(spark, {t: table_path(base_dir, t) for t in STATS_TABLES}, logs)
 
 
-def run_storage_stats(spark: SparkSession, base_dir: str, as_of="2026-03-30T00:00:00Z") -> DataFrame:
-    """Sizes and compaction shares of the time-series tables after a compaction pass."""
-    return S.storage_stats(spark, _compacted_tables(spark, base_dir, as_of))
-
-
-def run_maintenance_report(spark: SparkSession, base_dir: str, as_of="2026-03-30T00:00:00Z") -> DataFrame:
+def run_maintenance_report(
+    spark: SparkSession, base_dir: str, as_of="2026-03-30T00:00:00Z", logs: dict[str, str] | None = None
+) -> DataFrame:
     """One JSON maintenance document: timestamp, storage stats, data age stats and total size."""
-    names = _compacted_tables(spark, base_dir, as_of)
-    stats = S.storage_stats(spark, names)
-    ages = Fl.data_age_stats(
-        _rows(spark, names["sensor_readings"]), _rows(spark, names["actuator_events"]), _rows(spark, names["node_heartbeats"])
-    )
+    stats = run_storage_stats(spark, base_dir, logs)
+    ages = Fl.data_age_stats(*load(spark, base_dir, "sensor_readings", "actuator_events", "node_heartbeats"))
     s = stats.agg(
         F.sort_array(F.collect_list(F.struct(*stats.columns))).alias("storage"),
         F.round(F.sum("total_mb"), 2).alias("total_mb"),

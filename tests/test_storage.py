@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -88,3 +89,19 @@ def test_refresh_then_backfill_agree(spark, sf001):
     RS.backfill_rollup(spark, b, "hourly_sensor_stats", raw, "2026-03-20T00:00:00Z", "2026-03-30T00:00:00Z")
     RS.backfill_rollup(spark, b, "hourly_sensor_stats", raw, "2026-03-20T00:00:00Z", "2026-03-30T00:00:00Z")
     assert sorted(spark_rows(spark.table(a)), key=str) == sorted(spark_rows(spark.table(b)), key=str)
+
+
+def test_storage_stats_count_compacted_chunks(spark, sf001):
+    name = _load(spark, sf001, "sensor_readings")
+    done = S.compact_partitions(spark, name, "sensor_readings", "2026-03-30T00:00:00Z", scratch_path(spark, f"{name}_log"))
+    places = {"sensor_readings": S.location_of(spark, name), "api_logs": table_path(sf001, "api_logs")}
+    stats = S.storage_stats(spark, places, {"sensor_readings": S.compaction_log_name(name)})
+    readings, logs = sorted(stats.collect(), key=lambda r: r.table_name, reverse=True)
+    assert readings.compressed_chunks == len(done) and readings.total_chunks == len(S._partitions(spark, name))
+    assert 0 < readings.compressed_mb < readings.total_mb and 0 < readings.compression_pct < 100
+    assert (logs.total_chunks, logs.compressed_chunks) == (1, 0) and logs.total_mb > 0
+
+
+def test_maintenance_report_lists_all_tables(spark, sf001):
+    report = json.loads(J.run_maintenance_report(spark, sf001).first().report)
+    assert {t["table_name"] for t in report["storage"]} == set(J.STATS_TABLES) and report["data_age"]
