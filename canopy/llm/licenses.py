@@ -1,9 +1,10 @@
 """Find licence texts by a positional index of their rare words.
 
-Each template's words are posted with their places. In a file, the licence words
-that are rarest in the whole corpus are looked up; a template whose postings agree
-on one offset is laid over the file there. It counts if its key phrases stand at
-their places and enough of its words match.
+Each template posts its words that are rarest in the whole corpus, with their
+places: so many that a text without any of them can't match well enough. Wherever a
+file has a posted word, the template is laid over it at that offset. It counts if its
+key phrases stand at their places and enough of its words match. Each template is
+looked up by its own words, so other notices in the file don't matter.
 """
 
 from __future__ import annotations
@@ -36,9 +37,7 @@ TEMPLATES = [
     ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license", ["creative commons attribution 4 0"]),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license v 2 0"]),
 ]
-# A file's rarest licence words that are looked up, words of a template that must agree on an offset, and the share that must match.
-RAREST = 8
-AGREE = 2
+# Share of a template's word weight that must match.
 MATCH = 0.7
 
 # A-Z to lower case, other ASCII but letters and digits to spaces; bytes of other characters stay.
@@ -55,7 +54,7 @@ class Index:
     """Templates and phrases in the form that lookups need; as large as the templates."""
 
     templates: list[tuple[str, list[bytes], list[tuple[int, list[bytes]]]]] = field(default_factory=list)
-    postings: dict[bytes, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
+    words: set[bytes] = field(default_factory=set)
     phrases: dict[bytes, list[tuple[list[bytes], str]]] = field(default_factory=lambda: defaultdict(list))
 
     @classmethod
@@ -68,8 +67,7 @@ class Index:
                 if not places:
                     raise ValueError(f"the template of {label} lacks its key phrase")
                 at.append((places[0], key))
-            for place, word in enumerate(words):
-                index.postings[word].append((len(index.templates), place))
+            index.words.update(words)
             index.templates.append((label, words, at))
         for phrase, label in phrases.items():
             words = license_words(phrase)
@@ -77,16 +75,34 @@ class Index:
         return index
 
 
-def find_templates(words: list[bytes], places: dict[bytes, list[int]], index: Index, idf: dict[bytes, float]) -> tuple[set[str], float]:
-    """Labels of the templates that stand in a text, and the largest share of a template's weight that matches there."""
-    rare = sorted(places, key=lambda w: (-idf.get(w, 0.0), w))[:RAREST]
-    votes = Counter((t, at - place) for w in rare for t, place in index.postings[w] for at in places[w])
+def weigh(words: list[bytes], idf: dict[bytes, float]) -> list[float]:
+    """Weight of each word of a template; words that every document has keep a trace of one."""
+    return [idf.get(w, 0.0) + 1e-9 for w in words]
+
+
+def rare_postings(index: Index, idf: dict[bytes, float]) -> dict[bytes, list[tuple[int, int]]]:
+    """``(template, place)`` by word: of each template the rarest words, until the others together weigh less than a match."""
+    postings = defaultdict(list)
+    for t, (_, words, _) in enumerate(index.templates):
+        weights = weigh(words, idf)
+        left = sum(weights)
+        least = MATCH * left * (1 - 1e-9)  # rounding must not spare a word
+        for place in sorted(range(len(words)), key=lambda i: (-weights[i], i)):
+            if left < least:
+                break
+            postings[words[place]].append((t, place))
+            left -= weights[place]
+    return dict(postings)
+
+
+def find_templates(words: list[bytes], starts: set[tuple[int, int]], index: Index, idf: dict[bytes, float]) -> tuple[set[str], float]:
+    """Labels of the templates that stand in a text at one of ``starts``, and the largest share of a template's weight that matches there."""
     labels, best = set(), 0.0
-    for (t, start), agree in votes.items():
+    for t, start in starts:
         label, wanted, keys = index.templates[t]
-        if agree < AGREE or start + len(wanted) < 0 or any(start + at < 0 or words[start + at : start + at + len(k)] != k for at, k in keys):
+        if any(start + at < 0 or words[start + at : start + at + len(k)] != k for at, k in keys):
             continue
-        weights = [idf.get(w, 0.0) + 1e-9 for w in wanted]
+        weights = weigh(wanted, idf)
         same = sum(x for i, (w, x) in enumerate(zip(wanted, weights, strict=True)) if 0 <= start + i < len(words) and words[start + i] == w)
         score = min(1.0, same / sum(weights))
         if score >= MATCH:
@@ -102,14 +118,14 @@ def word_frequencies(docs: DataFrame, index: Index) -> dict[bytes, float]:
         found, total = Counter(), 0
         for batch in batches:
             for text in batch["text"]:
-                found.update(index.postings.keys() & set(license_words(text.as_py())))
+                found.update(index.words & set(license_words(text.as_py())))
                 total += 1
         yield pa.RecordBatch.from_pydict({"word": [b"", *found], "n": [total, *found.values()]}, pa.schema([("word", pa.binary()), ("n", pa.int64())]))
 
     rows = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = {bytes(r["word"]): r["n"] for r in rows.collect()}  # a row per template word
     total = counts.pop(b"", 0)
-    return {w: log((1 + total) / (1 + counts.get(w, 0))) for w in index.postings}
+    return {w: log((1 + total) / (1 + counts.get(w, 0))) for w in index.words}
 
 
 def scan_licenses(docs: DataFrame, templates: list = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -129,7 +145,8 @@ def scan_licenses(docs: DataFrame, templates: list = TEMPLATES, phrases: dict[st
     docs = docs.drop(*[n for n, _ in new])
     index = Index.of(templates, phrases)
     idf = word_frequencies(docs, index)
-    vocabulary = set(index.postings) | set(index.phrases)
+    postings = rare_postings(index, idf)
+    vocabulary = set(postings) | set(index.phrases)
 
     def find(text: str | None) -> tuple:
         words = license_words(text)
@@ -140,7 +157,8 @@ def scan_licenses(docs: DataFrame, templates: list = TEMPLATES, phrases: dict[st
                     places[word].append(i)
         base = [(i, label) for first, own in index.phrases.items() for i in places.get(first, ()) for phrase, label in own if words[i : i + len(phrase)] == phrase]
         starts, base_labels = [i for i, _ in base], {label for _, label in base}
-        labels, score = find_templates(words, {w: p for w, p in places.items() if w in index.postings}, index, idf)
+        laid = {(t, i - place) for word, own in places.items() for t, place in postings.get(word, ()) for i in own}
+        labels, score = find_templates(words, laid, index, idf)
         join = lambda x: ",".join(sorted(x))
         return len(words), len(base), min(starts, default=None), max(starts, default=None), join(base_labels), join(base_labels | labels), max(score, 0.5 * bool(base))
 

@@ -1,6 +1,6 @@
 import re
 
-from canopy.llm.licenses import PHRASES, scan_licenses
+from canopy.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 
 FILLER = "alpha beta gamma delta the of under work " * 30
 TEXTS = [
@@ -26,3 +26,14 @@ def test_phrases_and_templates(spark):
     assert [rows[i].labels for i in (7, 8, 9, 10, 11, 12)] == ["mit", "gpl,gpl-3.0", "apache,apache-2.0,gpl", "bsd", "", ""]
     assert all(0 <= r.score <= 1 and (r.score > 0) == bool(r.labels) for r in rows.values())
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_side_by_side(spark):
+    texts = [text for _, text, _ in TEMPLATES]
+    stray = " ".join(w for text in texts for w in reversed(text.split()))  # every licence word, no notice
+    files = [" ".join(texts), f"{texts[1]} {FILLER} {texts[7]}", f"{texts[1]} {FILLER} {texts[2]}", *[f"{stray} {text} {stray}" for text in texts]]
+    docs = spark.createDataFrame(list(enumerate(files + [FILLER] * 40)), "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) for r in scan_licenses(docs).collect()}
+    assert found[0] >= {label for label, _, _ in TEMPLATES}
+    assert found[1] >= {"mit", "mpl-2.0"} and found[2] >= {"mit", "apache-2.0"}
+    assert all(label in found[3 + i] for i, (label, _, _) in enumerate(TEMPLATES))
