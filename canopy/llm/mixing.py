@@ -85,15 +85,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 42, m
     return whole.unionByName(at_cut.select(*out, (F.col("passes") + F.col("more")).alias("times")))
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 42) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 42, number: str | None = None) -> DataFrame:
     """``docs`` with every document as many times as the mix takes it; one taken zero times is left out.
 
     Rows that share a doc_id are each taken as often as the one taken most.
+    ``number`` names a new column that counts a document's passes from 1.
     """
     times = mix(docs, weights, seed).groupBy("doc_id").agg(F.max("times").alias("n_times"))
     times = times.where("n_times > 0").withColumnRenamed("doc_id", "mixed_id")
     taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("n_times", F.explode(F.sequence(F.lit(1), "n_times"))).select(*[docs[c] for c in docs.columns])
+    passes = F.explode(F.sequence(F.lit(1), "n_times")).alias("n_times")
+    taken = taken.select(*[docs[c] for c in docs.columns], passes)
+    return taken.withColumnRenamed("n_times", number) if number else taken.drop("n_times")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

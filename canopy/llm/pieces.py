@@ -1,9 +1,11 @@
 """Encode texts as pieces of a SentencePiece BPE model, with seeded merge dropout, and decode them.
 
 The agenda of adjacent symbols is worked off best merge first. With dropout, a
-keyed hash skips some merges, so a word comes out in other pieces for another
-seed or document, always the same for the same ones. Any segmentation decodes to
-the exact text: spaces stay in the pieces, and other characters go by bytes.
+keyed hash skips some merges, anew for each place in each document, and always the
+same ones for the same seed. What is remembered of a word doesn't depend on the
+place: its merges in order, and those that follow once some are skipped. Any
+segmentation decodes to the exact text: spaces stay in the pieces, and other
+characters go by bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import functools
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,12 +27,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from canopy.llm.common import have, read
 
-# Documents fall into so many groups; within one, equal words get equal pieces.
-VARIANTS = 4
-# Words a worker remembers for each group.
-REMEMBERED = 250_000
+# Ways to segment a word, each for some skipped merges, that a worker remembers.
+REMEMBERED = 500_000
 # Words up to this length are segmented many at a time.
 SHORT = 24
+# A merge is a number: its place in the word, and in so many low bits its piece.
+PIECE_BITS = 20
 SPACE = "▁"
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93]
 
@@ -74,18 +76,22 @@ def _default(model: str | None) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def word_key(word: str, seed: int) -> int:
-    """Hash of a word that decides, with a merge's place and piece, whether the merge is skipped."""
-    return (seed + sum(ord(c) * pow(MIX[0], i + 1, 2**64) for i, c in enumerate(word))) % 2**64
+def scramble(key, number):
+    """64-bit hash of two numbers, or of two arrays of unsigned 64-bit integers."""
+    mask = 2**64 - 1
+    x = (key + number * MIX[0]) & mask
+    x = ((x ^ x >> 32) * MIX[1]) & mask
+    x = ((x ^ x >> 29) * MIX[2]) & mask
+    return x ^ x >> 32
 
 
 def segment(word: str, model: Pieces, dropout: float = 0.0, seed: int = 0) -> list[int]:
-    """Piece IDs of one word of any length, with the spaces before it."""
+    """Piece IDs of one word of any length, with the spaces before it; ``seed`` stands for its place."""
     parts: list[str] = list(word)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     agenda: list[tuple[float, int, int, int]] = []
-    skip, key = int(dropout * 2**32), word_key(word, seed) if dropout else 0
+    skip = int(dropout * 2**32)
 
     def offer(left: int, right: int) -> None:
         if found := model.costs.get(parts[left] + parts[right]):
@@ -98,7 +104,7 @@ def segment(word: str, model: Pieces, dropout: float = 0.0, seed: int = 0) -> li
         both = parts[left] + parts[right]
         if not parts[left] or not parts[right] or after[left] != right or model.costs.get(both, (0, -1))[1] != piece:
             continue  # one of the two has merged meanwhile
-        if ((key + left * MIX[1] + piece) * MIX[2] % 2**64) >> 32 < skip:
+        if skip and scramble(seed, left << PIECE_BITS | piece) >> 32 < skip:
             continue
         parts[left], parts[right] = both, ""
         after[left] = end = after[right]
@@ -111,11 +117,10 @@ def segment(word: str, model: Pieces, dropout: float = 0.0, seed: int = 0) -> li
     return [i for part in ids for i in part]
 
 
-def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, sizes)`` of many words of at most ``SHORT`` characters: what ``segment`` gives, one merge of each at a time.
+def merge_all(words: list[str], skipped: list[bytes], model: Pieces) -> list[tuple[bytes, bytes] | None]:
+    """For each word of at most ``SHORT`` characters, its piece IDs and its merges in order if the ``skipped`` ones don't happen.
 
-    ``ids`` has the pieces of all words in one row. Size -1 tells that a character
-    has no ID of its own, so the word needs ``segment``.
+    IDs are 32-bit integers, merges 64-bit ones. None tells that a character has no ID of its own, so the word needs ``segment``.
     """
     count = np.fromiter(map(len, words), np.int64, len(words))
     code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -125,11 +130,8 @@ def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: i
     ids = np.full(filled.size, -1, np.int64)
     ids[place] = model.char_ids[code]
     odd = (filled & (ids < 0).reshape(filled.shape)).any(axis=1)
-    start = place % width - 1
-    powers = np.array([pow(MIX[0], i + 1, 2**64) for i in range(width)], np.uint64)
-    first = np.cumsum(count) - count
-    keys = np.add.reduceat(code * powers[start], first) + np.uint64(seed) if len(words) else np.empty(0, np.uint64)
-    skip = np.uint64(int(dropout * 2**32))
+    never = np.repeat(np.arange(len(words)), [len(x) // 8 for x in skipped]) << 32 | np.frombuffer(b"".join(skipped), np.int64)
+    never = np.append(np.sort(never), 2**62)
     after, before = np.arange(1, filled.size + 1), np.arange(-1, filled.size - 1)
     costs, pieces = np.full(filled.size, np.inf, np.float32), np.zeros(filled.size, np.int64)
 
@@ -139,26 +141,94 @@ def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: i
         at = np.searchsorted(model.pairs, pair)
         cost, piece = model.pair_costs[at], model.merged[at]
         cost = np.where(model.pairs[at] == pair, cost, np.inf)
-        if skip:
-            drawn = (keys[rows] + (left % width - 1).astype(np.uint64) * np.uint64(MIX[1]) + piece.astype(np.uint64)) * np.uint64(MIX[2])
-            cost[drawn >> np.uint64(32) < skip] = np.inf
+        if len(never) > 1:
+            merge = rows << 32 | left % width - 1 << PIECE_BITS | piece
+            cost[never[np.searchsorted(never, merge)] == merge] = np.inf
         costs[left], pieces[left] = cost, piece
 
     look(place, place + 1, place // width)
     live = np.flatnonzero(~odd)
     table = costs.reshape(filled.shape)
+    done = [np.empty(0, np.int64)]
     while len(live):
         best = live * width + table[live].argmin(axis=1)
         on = costs[best] < np.inf
         live, best = live[on], best[on]
+        done.append(live << 32 | best % width - 1 << PIECE_BITS | pieces[best])
         gone = after[best]
         ids[best], ids[gone], costs[gone] = pieces[best], -1, np.inf
         end, back = after[gone], before[best]
         after[best], before[end] = end, best
         look(best, end, live)
         look(back, best, live)
-    left = (ids >= 0).reshape(filled.shape) & ~odd[:, None]
-    return ids[left.ravel()].astype(np.int32), np.where(odd, -1, left.sum(axis=1))
+    left = (ids >= 0).reshape(filled.shape)
+    merges = np.concatenate(done)
+    merges = merges[np.argsort(merges >> 32, kind="stable")]
+    id_ends = np.cumsum(left.sum(axis=1)) * 4
+    merge_ends = np.cumsum(np.bincount(merges >> 32, minlength=len(words))) * 8
+    flat, merges = ids[left.ravel()].astype(np.int32).tobytes(), (merges & 0xFFFFFFFF).tobytes()
+    parts = lambda data, ends: [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
+    return [None if o else x for o, x in zip(odd.tolist(), zip(parts(flat, id_ends.tolist()), parts(merges, merge_ends.tolist()), strict=True), strict=True)]
+
+
+@functools.lru_cache(1)
+def _seen(path: str) -> dict[tuple[str, bytes], tuple[bytes, bytes] | None]:
+    """What ``merge_all`` has told this process about words and skipped merges, for one model."""
+    return {}
+
+
+def remembered(ways: list[tuple[str, bytes]], model: Pieces) -> list[tuple[bytes, bytes] | None]:
+    """``merge_all`` for pairs of a word and its skipped merges, each worked out once as long as it is remembered."""
+    seen = _seen(model.path)
+    known = [seen.get(way, 0) for way in ways]
+    new = [i for i, x in enumerate(known) if x == 0]
+    if len(seen) + len(new) > REMEMBERED:
+        seen.clear()
+    for at in range(0, len(new), 50_000):
+        some = new[at : at + 50_000]
+        for i, x in zip(some, merge_all([ways[i][0] for i in some], [ways[i][1] for i in some], model), strict=True):
+            known[i] = seen[ways[i]] = x
+    return known
+
+
+def spread(sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of these ``sizes`` in one row, the places of all items of the lists ``which``, and the size of each of those."""
+    each = sizes[which]
+    return np.repeat((np.cumsum(sizes) - sizes)[which] - np.cumsum(each) + each, each) + np.arange(each.sum()), each
+
+
+def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: int | np.ndarray = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, sizes)`` of many words: what ``segment`` gives for each with its own ``seed``, or one for all.
+
+    ``ids`` has the pieces of all words in one row. Size -1 tells that a word needs
+    ``segment``: it has over ``SHORT`` characters, or one without an ID of its own.
+    The first merge that a word skips leads to the way it goes on without that
+    merge, and so on until it skips none.
+    """
+    skip, keys = int(dropout * 2**32), np.broadcast_to(np.asarray(seed, np.uint64), len(words))
+    which, distinct = pd.factorize(np.array(words, object))
+    fits = np.fromiter(map(len, distinct), np.int64, len(distinct)) <= SHORT
+    open_, which = np.flatnonzero(fits[which]), (np.cumsum(fits) - 1)[which][fits[which]]
+    ways = [(w, b"") for w in distinct[fits]]
+    final, found = np.zeros(len(words), np.int64), [None]
+    while len(open_):
+        known = remembered(ways, model)
+        final[open_] = len(found) + which
+        found += [x and x[0] for x in known]
+        if not skip:
+            break
+        merges = [x[1] if x else b"" for x in known]
+        sizes, flat = np.fromiter(map(len, merges), np.int64, len(merges)) // 8, np.frombuffer(b"".join(merges), np.int64)
+        at, each = spread(sizes, which)
+        owner = np.repeat(np.arange(len(open_)), each)
+        hit = np.flatnonzero(scramble(keys[open_][owner], flat[at].astype(np.uint64)) >> 32 < skip)
+        again, first = np.unique(owner[hit], return_index=True)
+        open_, (which, chosen) = open_[again], pd.factorize(at[hit[first]])
+        old = np.searchsorted(np.cumsum(sizes), chosen, side="right").tolist()
+        ways = [(ways[k][0], ways[k][1] + m.tobytes()) for k, m in zip(old, flat[chosen], strict=True)]
+    sizes = np.array([-1 if x is None else len(x) // 4 for x in found])
+    at, _ = spread(np.maximum(sizes, 0), final)
+    return np.frombuffer(b"".join(x or b"" for x in found), np.int32)[at], sizes[final]
 
 
 def split_words(text: str) -> list[str]:
@@ -170,48 +240,45 @@ def split_words(text: str) -> list[str]:
     return (" " + text.replace(" ", "\0 ")).split("\0")
 
 
-@functools.lru_cache(VARIANTS)
-def _seen(settings: tuple) -> dict[str, bytes]:
-    """Words that this process has segmented under some settings, with their piece IDs as 32-bit integers."""
-    return {}
-
-
-def encode_texts(texts: list[str], model: Pieces, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
-    """Piece IDs of each text; a distinct word is segmented once as long as it is remembered."""
+def encode_texts(texts: list[str], model: Pieces, dropout: float = 0.0, seeds: list[int] | None = None) -> list[np.ndarray]:
+    """Piece IDs of each text, under its own seed."""
+    if not texts:
+        return []
     split = [split_words(t) for t in texts]
-    which, distinct = pd.factorize(np.array([w for words in split for w in words], object))
-    seen = _seen((model.path, dropout, seed))
-    known = list(map(seen.get, distinct))
-    new = [i for i, ids in enumerate(known) if ids is None]
-    if len(seen) + len(new) > REMEMBERED:
-        seen.clear()
-    short = [i for i in new if len(distinct[i]) <= SHORT]
-    flat, used = segment_short([distinct[i] for i in short], model, dropout, seed)
-    flat, end = flat.tobytes(), 0
-    for i, size in zip(short, used.tolist(), strict=True):
-        if size >= 0:
-            known[i] = seen[distinct[i]] = flat[end : end + 4 * size]
-            end += 4 * size
-    for i in new:
-        if known[i] is None:
-            known[i] = np.array(segment(distinct[i], model, dropout, seed), np.int32).tobytes()
-    flat, sizes = np.frombuffer(b"".join(known), np.int32), np.fromiter(map(len, known), np.int64, len(known)) // 4
-    starts, each = np.cumsum(sizes) - sizes, sizes[which]
-    # Place of every piece of every word in ``flat``.
-    ends = np.cumsum(each)
-    ids = flat[np.repeat(starts[which] - ends + each, each) + np.arange(each.sum())]
-    return np.split(ids, np.concatenate([[0], ends])[np.cumsum([len(words) for words in split])][:-1]) if texts else []
-
-
-def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | None = None) -> DataFrame:
+    words, counts = [w for own in split for w in own], np.array([len(own) for own in split])
+    keys = np.zeros(len(words), np.uint64)
+    if dropout:
+        place, _ = spread(counts, np.arange(len(counts)))
+        place -= np.repeat(np.cumsum(counts) - counts, counts)
+        keys = scramble(np.repeat(np.array(seeds or [0] * len(texts), np.uint64), counts), place.astype(np.uint64))
+    flat, sizes = segment_short(words, model, dropout, keys)
+    alone, known = np.flatnonzero(sizes < 0), {}
+    if len(alone):
+        for i in alone:
+            way = words[i], int(keys[i])
+            if way not in known:
+                known[way] = np.array(segment(way[0], model, dropout, way[1]), np.int32)
+        own = [known[words[i], int(keys[i])] for i in alone]
+        sizes[alone] = [len(x) for x in own]
+        apart = np.zeros(len(words), bool)
+        apart[alone] = True
+        apart, short = np.repeat(apart, sizes), flat
+        flat = np.empty(len(apart), np.int32)
+        flat[apart], flat[~apart] = np.concatenate(own), short
+    return np.split(flat, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)][:-1])
+
+
+def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | None = None, by: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``docs`` with ``pieces``, the list of piece IDs of ``text``.
 
     Each possible merge is skipped with probability ``dropout``; with 0 the result
-    is the model's own. The choice depends on the seed, the word and the
-    document's doc_id, so reruns agree and equal rows get equal pieces. An empty
-    text has no pieces; a null text has null. An existing ``pieces`` is replaced.
+    is the model's own. The choice depends on the seed, the columns ``by`` and the
+    word's place in the text, so a word's pieces vary within a document too, while
+    reruns agree and equal rows get equal pieces. For other pieces in each pass over
+    a document, name the column that numbers the passes in ``by``. An empty text has
+    no pieces; a null text has null. An existing ``pieces`` is replaced.
     """
-    have(docs, "doc_id", "text")
+    have(docs, "text", *by)
     docs = docs.drop("pieces")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(_default(model)))  # bounded by the model file
 
@@ -220,12 +287,11 @@ def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | N
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 texts = rows["text"].to_pylist()
-                variant = np.array([xxhash.xxh32_intdigest(str(d), 0) % VARIANTS if dropout else 0 for d in rows["doc_id"].to_pylist()])
+                seeds = [xxhash.xxh64_intdigest(repr(key), seed) for key in zip(*(rows[c].to_pylist() for c in by), strict=True)]
                 ids: list[np.ndarray | None] = [None] * len(texts)
-                for v in np.unique(variant):
-                    own = [i for i in np.flatnonzero(variant == v) if texts[i] is not None]
-                    for i, found in zip(own, encode_texts([texts[i] for i in own], shared.value, dropout, seed * VARIANTS + int(v)), strict=True):
-                        ids[i] = found
+                own = [i for i, t in enumerate(texts) if t is not None]
+                for i, found in zip(own, encode_texts([texts[i] for i in own], shared.value, dropout, [seeds[i] for i in own]), strict=True):
+                    ids[i] = found
                 ends = np.cumsum([0, *(0 if x is None else len(x) for x in ids)], dtype=np.int32)
                 values = pa.array(np.concatenate([np.empty(0, np.int32), *(x for x in ids if x is not None)]))
                 lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([x is None for x in ids]))

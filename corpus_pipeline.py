@@ -1,7 +1,8 @@
 """From raw documents to token IDs: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
-kept. All but the last return the columns of the documents.
+kept. All but the last return the columns of the documents; the mix adds ``pass``,
+which numbers the times it takes a document.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, number="pass")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece IDs of each document."""
-    return pieces.encode(docs.select("doc_id", "source", "text")).drop("text")
+    """Piece IDs of each document, other ones in each pass over it."""
+    return pieces.encode(docs.select("doc_id", "source", "pass", "text"), by=["doc_id", "pass"]).drop("text")
 
 
 STAGES = [

@@ -41,3 +41,14 @@ def test_words_together_or_alone():
         ids, sizes = segment_short(words, model, dropout, 9)
         assert sizes[-1] == -1 and min(sizes[:-1]) > 0
         assert ids.tolist() == [i for w in words[:-1] for i in segment(w, model, dropout, 9)]
+
+
+def test_pieces_vary_by_place_document_and_pass(spark):
+    docs = spark.createDataFrame([(i, k, " ".join(["greenhouses"] * 300)) for i in range(5) for k in (1, 2)], "doc_id long, pass int, text string")
+    model = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    got = [r.pieces for r in encode(docs, by=["doc_id", "pass"]).collect()]
+    assert len(set(map(tuple, got))) == len(got)
+    for ids in got:
+        starts = [i for i, x in enumerate(ids) if model.texts[x].startswith(b" ")] + [len(ids)]
+        assert len(starts) == 301 and len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 4
+    assert len({tuple(r.pieces) for r in encode(docs).collect()}) == 5
