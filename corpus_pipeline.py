@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the line runs that an earlier one has; one of copies alone keeps an empty text."""
+    """Documents without the line runs and long lines that an earlier one has; one of copies alone keeps an empty text."""
     return lines.without_repeated_lines(docs).select(*docs.columns)
 
 
