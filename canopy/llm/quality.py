@@ -1,4 +1,4 @@
-"""Rules on a document's own text and on lines that its host repeats everywhere."""
+"""Rules on a document's own text and on lines that its source repeats."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from canopy.llm.common import SPACES, cut, have, read, sized, words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
-# A line is boilerplate in over this share of a host's distinct documents, and over so many of them.
-MAX_LINE_SHARE = 0.1
+# A line is boilerplate in over so many of a source's distinct documents, however large the source.
 MAX_LINE_DOCS = 10
 
 
@@ -69,30 +68,29 @@ def _line_key(line: Column) -> Column:
 
 
 def common_lines(docs: DataFrame) -> DataFrame:
-    """Per source, the lines found in too many of its documents: ``(source, common)``.
+    """Per document, the lines to drop because its source repeats them: ``(source, doc_id, copy, common)``.
 
-    ``common`` lists ``(line, first_id)``: the line's hash and the smallest doc_id
-    that has it. Exact copies of a document count once. At most
-    ``lines per document / MAX_LINE_SHARE`` lines can be that common in a source,
-    so its list is as bounded as a document.
+    ``copy`` is the text's hash and ``common`` lists hashes of lines, at most those
+    of the document. A line is common in over ``MAX_LINE_DOCS`` documents of the
+    source; exact copies of a document count once. The smallest doc_id that has
+    the line keeps it.
     """
     keys = F.array_distinct(F.transform(lines_with_words(F.col("text")), _line_key))
-    rows = docs.select("source", "doc_id", F.xxhash64("text").alias("copy"), keys.alias("keys"))
-    distinct = rows.groupBy("source").agg(F.count_distinct("copy").alias("n_docs"))
-    lines = rows.select("source", "doc_id", "copy", F.explode("keys").alias("line"))
-    lines = lines.groupBy("source", "line", "copy").agg(F.min("doc_id").alias("first_id"))
-    lines = lines.groupBy("source", "line").agg(F.count("*").alias("n"), F.min("first_id").alias("first_id")).where(F.col("n") > MAX_LINE_DOCS)
-    over = lines.alias("l").join(distinct.alias("d"), F.col("l.source").eqNullSafe(F.col("d.source")))
-    over = over.where(F.col("n") > MAX_LINE_SHARE * F.col("n_docs"))
-    return over.groupBy("l.source").agg(F.collect_list(F.struct("line", "first_id")).alias("common"))
+    rows = docs.select("source", "doc_id", F.xxhash64("text").alias("copy"), F.explode(keys).alias("line"))
+    copies = rows.groupBy("source", "line", "copy").agg(F.min("doc_id").alias("first_id"))
+    lines = copies.groupBy("source", "line").agg(F.count("*").alias("n"), F.min("first_id").alias("first_id")).where(F.col("n") > MAX_LINE_DOCS)
+    lines = sized(cut(lines.select(F.col("source").alias("of"), F.col("line").alias("key"), "first_id")), F.lit(1))
+    own = rows.join(lines, F.col("source").eqNullSafe(F.col("of")) & (F.col("line") == F.col("key")))
+    own = own.where(~F.col("first_id").eqNullSafe(F.col("doc_id")))
+    return own.groupBy("source", "doc_id", "copy").agg(F.collect_set("line").alias("common"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures of each text, ``clean_text``, ``base_failed`` and ``kept``.
 
-    ``clean_text`` lacks the lines that over ``MAX_LINE_SHARE`` of the source's
-    distinct documents share; the earliest document with a line keeps it, so no
-    content is lost from the corpus. ``base_failed`` means under ``MIN_WORDS``
+    ``clean_text`` lacks the lines that over ``MAX_LINE_DOCS`` distinct documents of
+    the source share; the earliest document with a line keeps it, so no content is
+    lost from the corpus. ``base_failed`` means under ``MIN_WORDS``
     words, or over ``MAX_REPEAT_PERCENT`` percent of them in repeated windows. A
     document is kept if it passes that and still has ``MIN_WORDS`` words without
     its common lines. A null text has no words and fails. Null sources are one
@@ -102,10 +100,9 @@ def judge(docs: DataFrame) -> DataFrame:
     have(docs, "doc_id", "text", "source")
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept"]
     docs = docs.drop(*new)
-    common = sized(cut(common_lines(docs)), F.size("common")).withColumnRenamed("source", "common_source")
-    rows = docs.join(common, F.col("source").eqNullSafe(F.col("common_source")), "left")
-    other = lambda c, key: (c["line"] == key) & ~c["first_id"].eqNullSafe(F.col("doc_id"))
-    drop = lambda line: _let(_line_key(line), lambda key: F.exists("common", lambda c: other(c, key)))
+    common = sized(cut(common_lines(docs)), F.size("common")).select(F.struct("source", "doc_id", "copy").alias("of"), "common")
+    rows = docs.join(common, F.struct("source", "doc_id", F.xxhash64("text").alias("copy")).eqNullSafe(F.col("of")), "left")
+    drop = lambda line: F.array_contains("common", _line_key(line))
     clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~drop(line)), "\n")
     rows = rows.withColumn("clean_text", F.when(F.col("common").isNull(), F.col("text")).otherwise(clean))
     rows = rows.withColumn("m", text_measures(F.col("text"))).select(*docs.columns, "m.*", "clean_text")

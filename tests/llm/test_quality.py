@@ -38,3 +38,11 @@ def test_common_lines_go_and_depleted_documents_fail(spark):
     got = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert [i for i, r in sorted(got.items()) if not r.kept] == [15, 16, 17, 18, 19]
     assert got[0].clean_text == rows[0][1] and got[3].clean_text == own(3, 60)
+
+
+def test_common_lines_go_from_large_sources_too(spark):
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(55))
+    rows = [(i, f"shared line\n{own(i)}" if i < 11 else f"rare line\n{own(i)}" if i < 21 else own(i), "large") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.clean_text for r in quality.judge(docs).collect()}
+    assert got == {i: own(i) if 0 < i < 11 else text for i, text, _ in rows}
