@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.sequence import sessionize
 from canopy.functions.timeexpr import as_datetime, in_time_range, ts
-from canopy.functions.vocab import ROLE_DEFAULTS
+from canopy.functions.vocab import ROLE_DEFAULTS, ROLE_RANK
 
 
 def api_usage_daily(
@@ -242,16 +242,17 @@ def _resource_of(endpoint) -> tuple:
 
 
 def audit_access(
-    api_logs: DataFrame, users: DataFrame, permissions: DataFrame | None = None, as_of=None
+    api_logs: DataFrame, users: DataFrame, permissions: DataFrame | None = None, as_of=None, required_role: str | None = None
 ) -> DataFrame:
     """Decide per logged user request whether the user may act on the resource.
 
     Requests are API log rows with a user; the resource type and ID come from
     the path and the action from the method (GET read, POST write or control,
     PUT and PATCH update, DELETE delete). Admins always pass and inactive or
-    unknown users fail. Otherwise an exact (user, type, ID) grant decides, and an
-    expired grant denies without falling back; with no grant the role's default
-    actions decide.
+    unknown users fail, as do those whose role ranks below ``required_role``, if
+    given. Otherwise an exact (user, type, ID) grant decides, and an expired grant
+    denies without falling back; of several grants for the same, the newest counts.
+    With no grant the role's default actions decide.
     """
     req = api_logs.where(F.col("user_id").isNotNull())
     rtype, rid = _resource_of(F.col("endpoint"))
@@ -271,12 +272,13 @@ def audit_access(
     u = users.select("user_id", "role", F.col("is_active").alias("_active"))
     out = req.join(u, "user_id", "left")
     if permissions is not None:
-        g = permissions.select(
+        newest = F.max_by(F.struct("actions", "expires_at"), F.struct("created_at", "permission_id"))
+        g = permissions.groupBy("user_id", "resource_type", "resource_id").agg(newest.alias("grant")).select(
             F.col("user_id").alias("_gu"),
             F.col("resource_type").alias("_gt"),
             F.col("resource_id").alias("_gi"),
-            F.col("actions").alias("_ga"),
-            F.col("expires_at").alias("_ge"),
+            F.col("grant.actions").alias("_ga"),
+            F.col("grant.expires_at").alias("_ge"),
         )
         cond = (
             (out["user_id"] == g["_gu"])
@@ -305,17 +307,20 @@ def audit_access(
         F.lit(False),
     )
     expired = F.col("_ge").isNotNull() & (F.col("_ge") <= when_)
+    ranks = F.create_map(*[F.lit(x) for pair in ROLE_RANK.items() for x in pair])
+    too_low = F.coalesce(F.try_element_at(ranks, F.col("role")), F.lit(0)) < (ROLE_RANK[required_role] if required_role else 0)
     basis = (
         F.when(F.col("role").isNull(), "unknown_user")
         .when(~F.coalesce(F.col("_active"), F.lit(True)), "inactive")
         .when(F.col("role") == "admin", "admin")
+        .when(too_low, "role_rank")
         .when(F.col("_gu").isNotNull() & expired, "expired_grant")
         .when(F.col("_gu").isNotNull(), "grant")
         .otherwise("role_default")
     )
     allowed = (
         F.when(basis == "admin", True)
-        .when(basis.isin("unknown_user", "inactive", "expired_grant"), False)
+        .when(basis.isin("unknown_user", "inactive", "role_rank", "expired_grant"), False)
         .when(basis == "grant", F.coalesce(F.array_contains("_ga", F.col("action")), F.lit(False)))
         .otherwise(default_ok)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canopy.operators import actuators as Ac
 from canopy.operators import api as Ap
-from canopy.plans.common import load
+from canopy.plans.common import load, load_if_stored
 
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
 
@@ -199,8 +199,9 @@ def run_throttle_alerts(spark: SparkSession, base_dir: str, **params) -> DataFra
 
 
 def run_audit_access(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    """Access decision for each logged user request."""
-    return Ap.audit_access(*load(spark, base_dir, "api_logs", "app_users"), **params)
+    """Access decision for each logged user request, with the exact grants if the folder has them."""
+    tables = load(spark, base_dir, "api_logs", "app_users")
+    return Ap.audit_access(*tables, load_if_stored(spark, base_dir, "permissions"), **params)
 
 
 ACTUATOR_STATE_TIMELINE_SQL = """

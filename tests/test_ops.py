@@ -71,3 +71,27 @@ def test_rate_limit_hand_case(spark):
     out = {r.log_id: r for r in rate_limit_audit(df, limit=2, window_seconds=60).collect()}
     assert [out[f"r{i}"].current for i in range(5)] == [1, 2, 3, 3, 1]
     assert [out[f"r{i}"].allowed for i in range(5)] == [True, True, False, False, True]
+
+
+def test_access_audit_uses_stored_grants(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
+    store = lambda name, rows: spark.createDataFrame(rows, schema_of(name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    request = lambda i, user, method, path: (i, day(5), None, user, f"/api/v1/{path}", method, 200, 5, 0, 0, None, None, None)
+    store("api_logs", [
+        request("granted", "v", "PUT", "nodes/n1"), request("expired", "v", "GET", "nodes/n2"), request("renewed", "v", "GET", "nodes/n3"),
+        request("default", "v", "GET", "nodes/n4"), request("manager", "m", "GET", "nodes/n1"), request("admin", "a", "DELETE", "nodes/n1"),
+    ])
+    store("app_users", [(u, u, None, role, True, None, None, None) for u, role in (("v", "viewer"), ("m", "manager"), ("a", "admin"))])
+    decisions = lambda **params: {r.log_id: (r.allowed, r.basis) for r in J.run_audit_access(spark, str(tmp_path), **params).collect()}
+    assert decisions()["granted"] == (False, "role_default")
+    store("permissions", [
+        ("p1", "v", "nodes", "n1", ["update"], None, day(1), None), ("p2", "v", "nodes", "n2", ["read"], None, day(1), day(4)),
+        ("p3", "v", "nodes", "n3", ["read"], None, day(1), day(2)), ("p4", "v", "nodes", "n3", ["read"], None, day(3), day(9)),
+    ])
+    expected = {
+        "granted": (True, "grant"), "expired": (False, "expired_grant"), "renewed": (True, "grant"),
+        "default": (True, "role_default"), "manager": (True, "role_default"), "admin": (True, "admin"),
+    }
+    assert decisions() == expected
+    low = dict.fromkeys(["granted", "expired", "renewed", "default"], (False, "role_rank"))
+    assert decisions(required_role="manager") == expected | low
