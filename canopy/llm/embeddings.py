@@ -22,6 +22,8 @@ from canopy.llm.components import components
 CODES = 64
 # Least product with a filter's direction, in standard deviations of a random vector's.
 CAP = 2.5
+# A vector belongs to so many nearest filters even if their caps don't hold it.
+NEAREST = 8
 # A filter with more vectors is compared in blocks of this size, pair by pair of blocks.
 BLOCK = 1000
 
@@ -35,14 +37,17 @@ def _codes(dims: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def filters_of(vector: np.ndarray) -> np.ndarray:
-    """The filters whose cap holds the vector, and always the nearest one, in ascending order."""
+    """The filters whose cap holds the vector, and always the ``NEAREST`` ones, in ascending order."""
     first, second = _codes(len(vector))
     unit, half = vector / np.linalg.norm(vector), len(vector) - len(vector) // 2
     a, b = first @ unit[:half], second[:, : len(vector) - half] @ unit[half:]
-    least = min(CAP * np.sqrt(2 / len(vector)), a.max() + b.max())
+    least = CAP * np.sqrt(2 / len(vector))
     order = np.argsort(-b)
+    # The largest sums are made of the largest products of either code.
+    top, low = np.argsort(-a)[:NEAREST], order[:NEAREST]
+    nearest = (top[:, None] * CODES + low).ravel()[np.argsort(-(a[top][:, None] + b[low]).ravel())[:NEAREST]]
     fits = np.searchsorted(-b[order], a - least, side="right")  # how many second codes do for each first one
-    return np.sort(np.concatenate([i * CODES + order[:n] for i, n in enumerate(fits)])).astype(np.int32)
+    return np.unique(np.concatenate([nearest, *(i * CODES + order[:n] for i, n in enumerate(fits))])).astype(np.int32)
 
 
 def compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:

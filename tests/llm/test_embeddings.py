@@ -27,3 +27,14 @@ def test_against_all_pairs(spark, monkeypatch):
     joined = found[:, None] == found
     assert joined[close].mean() > 0.99 and not joined[root[:, None] != root].any()
     assert embeddings.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_every_vector_has_its_nearest_filters():
+    rng = np.random.default_rng(3)
+    for dims in (1, 2, 32, 64):
+        first, second = embeddings._codes(dims)
+        for vector in rng.standard_normal((500, dims)):
+            unit, half = vector / np.linalg.norm(vector), dims - dims // 2
+            sums = (first @ unit[:half])[:, None] + second[:, : dims // 2] @ unit[half:]
+            found = embeddings.filters_of(vector)
+            assert len(found) >= embeddings.NEAREST and sums.ravel()[found].max() == sums.max()
