@@ -1,6 +1,6 @@
 """Remove long passages that occur more than once, to the byte.
 
-A family of sorted suffix tables finds them. Texts are sampled at suffixes that
+A family of tables of suffix hashes finds them, and lasts for one run. Texts are sampled at suffixes that
 their own content selects, so equal passages are sampled at equal places. Each
 batch of documents gets a table of its suffixes, which is merged against those of
 all earlier batches to find common ones; then tables of equal size merge, so that
