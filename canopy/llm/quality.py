@@ -101,14 +101,18 @@ def judge(docs: DataFrame) -> DataFrame:
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept"]
     docs = docs.drop(*new)
     common = sized(cut(common_lines(docs)), F.size("common")).select(F.struct("source", "doc_id", "copy").alias("of"), "common")
-    rows = docs.join(common, F.struct("source", "doc_id", F.xxhash64("text").alias("copy")).eqNullSafe(F.col("of")), "left")
-    drop = lambda line: F.array_contains("common", _line_key(line))
-    clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~drop(line)), "\n")
-    rows = rows.withColumn("clean_text", F.when(F.col("common").isNull(), F.col("text")).otherwise(clean))
-    rows = rows.withColumn("m", text_measures(F.col("text"))).select(*docs.columns, "m.*", "clean_text")
+    # All that verdicts need is taken from the text here, so that it only travels if the clean text is asked for.
+    lines = F.transform(lines_with_words(F.col("text")), lambda x: F.struct(_line_key(x).alias("key"), F.size(words(x)).alias("n")))
+    rows = docs.select("*", text_measures(F.col("text")).alias("m"), lines.alias("lines"), F.struct("source", "doc_id", F.xxhash64("text").alias("copy")).alias("self"))
+    rows = rows.join(common, F.col("self").eqNullSafe(F.col("of")), "left")
+    is_common = lambda key: F.array_contains("common", key)
+    clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~is_common(_line_key(line))), "\n")
+    clean = F.when(F.col("common").isNull(), F.col("text")).otherwise(clean)
+    gone = F.aggregate("lines", F.lit(0), lambda n, x: n + F.when(is_common(x["key"]), x["n"]).otherwise(0))
+    rows = rows.select(*docs.columns, "m.*", clean.alias("clean_text"), gone.alias("gone"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    left = F.when(F.col("clean_text") == F.col("text"), F.col("n_words")).otherwise(F.size(words(F.col("clean_text"))))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS))
+    rows = rows.withColumn("base_failed", failed)
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("gone") >= MIN_WORDS)).drop("gone")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
