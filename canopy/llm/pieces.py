@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from canopy.llm.common import have, read
 
 # Ways to segment a word, each for some skipped merges, that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 # Words up to this length are segmented many at a time.
 SHORT = 24
 # A merge is a number: its place in the word, and in so many low bits its piece.
@@ -284,8 +284,8 @@ def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | N
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 300):
+                rows = batch.slice(at, 300)
                 texts = rows["text"].to_pylist()
                 seeds = [xxhash.xxh64_intdigest(repr(key), seed) for key in zip(*(rows[c].to_pylist() for c in by), strict=True)]
                 ids: list[np.ndarray | None] = [None] * len(texts)
