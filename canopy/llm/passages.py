@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.common import Tables, cut, have, read
+from canopy.llm.common import Tables, cut, have, read, written
 
 LENGTH = 400
 # Places of which one is sampled, from coarse to every place.
@@ -139,7 +139,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
         again = again.groupBy("suffix", "a", "b", (F.col("last") - F.col("first")).alias("size")).agg(F.min(F.struct("doc", "first", "last")).alias("one"))
         places = part.select("doc", "first", "last").unionByName(again.select("one.*"))
         if span == SPANS[0]:
-            docs = cut(docs.join(near.select("doc").distinct(), "doc", "left_semi"))
+            docs = written(docs.join(near.select("doc").distinct(), "doc", "left_semi"))
         todo = docs.join(places.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("parts")), "doc")
 
 
