@@ -135,7 +135,7 @@ def _burst(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
     below = below.select(
         key.alias("box"), (F.col("last") + 1).alias("depth"), F.col("conv_id").alias("parent"),
         F.concat("heads", F.array("box")).alias("heads"), "first", "n", "path",
-    )
+    )
     return nodes, below
 
 
@@ -153,7 +153,7 @@ def prefix_tree(paths: DataFrame) -> DataFrame:
     rows = rows.select(
         F.lit("").alias("box"), F.lit(0).alias("depth"), F.lit(None).cast("long").alias("parent"),
         F.array().cast("array<string>").alias("heads"), "first", "n", "path",
-    )
+    )
     schema, swept, heads = ", ".join(f"{c} long" for c in COUNTS) + ", heads array<string>", None, None
     while True:
         rows = cut(rows)
@@ -177,7 +177,7 @@ def prefix_tree(paths: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs",
         F.when(F.col("is_last"), F.col("children")).otherwise(1).alias("n_children"),
         F.col("leaves").alias("n_leaves"), (F.col("saved_tokens") + F.col("saved")).alias("saved_tokens"), "ends_conv_id",
-    )
+    )
     return swept.drop("heads").unionByName(heads)
 
 
