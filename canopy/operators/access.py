@@ -40,7 +40,7 @@ def permission_review(permissions: DataFrame, users: DataFrame, as_of="2026-03-3
     return rows.select(
         "permission_id", "user_id", "resource_type", "resource_id", status.alias("status"),
         F.sort_array(added).alias("added_actions"), F.sort_array(lost).alias("lost_actions"),
-    )
+    )
 
 
 # The role that node routes require, by method.

@@ -69,7 +69,7 @@ def battery_charge_cycles(readings: DataFrame, as_of="2026-03-30T00:00:00Z", jum
     charges = levels.groupBy("node_id", "charge").agg(
         F.min("time").alias("charge_start"), F.max("time").alias("charge_end"),
         F.min_by("level", "time").alias("first_level"), F.max_by("level", "time").alias("last_level"), drain.alias("drain_per_day"),
-    )
+    )
     return charges.drop("charge").withColumn("life_days", F.when(F.col("drain_per_day") >= 0.01, 100 / F.col("drain_per_day")))
 
 
