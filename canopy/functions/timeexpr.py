@@ -72,7 +72,7 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def plus_seconds(col: Column, seconds: Column | int | float) -> Column:
     """A timestamp shifted by a number of seconds (microsecond precision)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(col) + (s * F.lit(1_000_000)).cast("long"))
+    return F.timestamp_micros(F.unix_micros(col) + (s * F.lit(1_000_000).cast("long")).cast("long"))
 
 
 def in_time_range(df: DataFrame, start=None, end=None, col: str = "time", closed: str = "both") -> DataFrame:

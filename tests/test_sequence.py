@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sequence import neighbour_times, rank_within_key, sessionize, with_position
+from canopy.functions.timeexpr import plus_seconds, ts
 
 
 def _events(spark, n=20000):
@@ -44,3 +45,11 @@ def test_neighbours_rank_and_sessions_match_windows(spark):
     starts = times.withColumn("s", start.cast("int")).withColumn("sid", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     want_sess = df.join(starts, ["k", "t"]).groupBy("k", F.col("sid").alias("_session")).agg(F.count("*").alias("n"))
     assert sess.exceptAll(want_sess).count() == 0 and sess.count() == want_sess.count()
+
+
+def test_shifts_by_more_than_an_hour(spark):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    start = ts(at)
+    row = spark.range(1).select(plus_seconds(start, 90_000).alias("a"), plus_seconds(start, F.lit(-7200)).alias("b"), plus_seconds(start, 0.25).alias("c"))
+    got = row.select(*[(F.unix_micros(c) - F.unix_micros(start)).alias(c) for c in "abc"]).first()
+    assert tuple(got) == (90_000_000_000, -7_200_000_000, 250_000)
