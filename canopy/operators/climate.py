@@ -54,10 +54,11 @@ def air_dryness_hourly(readings: DataFrame, as_of="2026-03-30T00:00:00Z", humid:
     )
 
 
-def humid_spells(readings: DataFrame, as_of="2026-03-30T00:00:00Z", humidity: float = 80, min_hours: int = 4) -> DataFrame:
+def humid_spells(readings: DataFrame, as_of="2026-03-30T00:00:00Z", humidity: float = 75, min_hours: int = 4) -> DataFrame:
     """Unbroken runs of at least ``min_hours`` hours with a mean humidity of ``humidity`` % or more, in which mould spreads.
 
-    An hour without humidity readings ends a run. The windows see one row per zone and hour.
+    Mould needs about 85 %, but a zone's mean hides its damper corners, so the default is
+    lower. An hour without humidity readings ends a run. The windows see one row per zone and hour.
     """
     hours = zone_hours(readings, as_of).where(F.col("humidity") >= humidity)
     number = F.row_number().over(Window.partitionBy("zone_id").orderBy("time_bucket"))

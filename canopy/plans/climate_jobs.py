@@ -17,7 +17,7 @@ def run_air_dryness_hourly(spark: SparkSession, base_dir: str, as_of="2026-03-30
 
 
 def run_humid_spells(
-    spark: SparkSession, base_dir: str, as_of="2026-03-30T00:00:00Z", humidity: float = 80, min_hours: int = 4
+    spark: SparkSession, base_dir: str, as_of="2026-03-30T00:00:00Z", humidity: float = 75, min_hours: int = 4
 ) -> DataFrame:
     """Long humid spells per zone, in which mould spreads."""
     return C.humid_spells(*load(spark, base_dir, "sensor_readings"), as_of, humidity, min_hours)
@@ -52,7 +52,7 @@ FROM air
 """
 
 HUMID_SPELLS_SQL = f"""
-WITH {_ZONE_HOURS}, humid AS (SELECT * FROM hours WHERE humidity >= 80),
+WITH {_ZONE_HOURS}, humid AS (SELECT * FROM hours WHERE humidity >= 75),
 marked AS (
   SELECT *, time_bucket - lag(time_bucket) OVER (PARTITION BY zone_id ORDER BY time_bucket) IS DISTINCT FROM INTERVAL 1 HOUR AS starts FROM humid
 ), numbered AS (

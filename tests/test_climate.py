@@ -48,7 +48,7 @@ def test_air_dryness_follows_known_values_and_ignores_faults(spark):
 
 def test_humid_spells_end_at_gaps(spark):
     hours = [0, 1, 2, 3, 5, 6, 7, 10, 11, 12, 13, 14]
-    rows = _readings(spark, [(h, "B1", "humidity", 90, "good") for h in hours] + [(12, "B1", "humidity", 40, "good"), (4, "B1", "humidity", 79, "good")])
+    rows = _readings(spark, [(h, "B1", "humidity", 90, "good") for h in hours] + [(12, "B1", "humidity", 40, "good"), (4, "B1", "humidity", 74, "good")])
     got = [(r.started_at.hour, r.ended_at.hour, r.hours) for r in C.humid_spells(rows).collect()]
     assert got == [(0, 4, 4)]
     assert {r.hours for r in C.humid_spells(rows, min_hours=2).collect()} == {4, 3, 2}
