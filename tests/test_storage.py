@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from canopy.plans import storage_jobs as J
 from canopy.session import scratch_path
 from canopy.sources import storage as S
-from canopy.sources.tables import table_path
+from canopy.sources.tables import schema_of, table_path
 from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
@@ -105,3 +106,26 @@ def test_storage_stats_count_compacted_chunks(spark, sf001):
 def test_maintenance_report_lists_all_tables(spark, sf001):
     report = json.loads(J.run_maintenance_report(spark, sf001).first().report)
     assert {t["table_name"] for t in report["storage"]} == set(J.STATS_TABLES) and report["data_age"]
+
+
+def test_chunks_are_replaced_from_the_table_itself_in_one_job(spark):
+    name = S.new_table_name("readings")
+    S.create_timeseries_table(spark, name, "sensor_readings", scratch_path(spark, name))
+    row = lambda day, value: (dt.datetime(2026, 3, day, 5, tzinfo=dt.UTC), "n", None, "s", "ph", Decimal(value), "pH", None, None)
+    S.append_timeseries(spark.createDataFrame([row(1, 1), row(1, 2), row(2, 3)], schema_of("sensor_readings")), name, "sensor_readings")
+    spark.sparkContext.setJobGroup(name, "replaces a day")
+    S.replace_chunks(spark, name, spark.table(name).where("day = '2026-03-01'").withColumn("value", F.expr("cast(value + 5 as decimal(10,4))")))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+    spark.sparkContext.setJobGroup("others", "")
+    assert sorted(int(r.value) for r in spark.table(name).collect()) == [3, 6, 7]
+    assert len(jobs) == 1
+
+
+def test_even_scans_spread_large_chunks_among_many_small_ones(spark):
+    path = scratch_path(spark, "chunks")
+    large = spark.range(0, 2_400_000, 1, 8).select(F.rand(1).alias("x"), F.lit(0).alias("day"))
+    small = spark.range(0, 300, 1, 1).select(F.lit(0.0).alias("x"), F.col("id").cast("int").alias("day"))
+    large.unionByName(small).write.partitionBy("day").parquet(path)
+    with S.even_scans(spark):
+        sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= sum(sizes) / 3
