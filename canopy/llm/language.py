@@ -31,8 +31,8 @@ ORDER = 5
 # Sequences that all models together keep at most, which bounds what each task receives to
 # 16 bytes each. Beyond it, the rarest of the longest go, and shorter ones stand in for them.
 MODEL_MAX = 4_000_000
-# One text in so many is kept out of the counts, and this many of those at most show what scores to expect.
-CALIBRATED_SHARE, CALIBRATED_MAX = 20, 2_000
+# How far scores may be trusted: the factors tried on differences in nats.
+TRUSTS = 2.0 ** -np.arange(12)
 # Words counted at a time, and words whose scores a worker remembers.
 WORDS_MAX, REMEMBERED = 300_000, 600_000
 # Texts whose words are looked up together.
@@ -129,36 +129,41 @@ def _estimate(grams: list[str], counts: np.ndarray) -> Model:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(language, word, n)`` over all of ``texts`` ``(language, text)``."""
+    """``(language, half, word, n)`` over all of ``texts`` ``(language, half, text)``."""
 
-    def table(counts: dict[str, Counter]) -> pa.RecordBatch:
-        rows = [(language, word, n) for language, words in counts.items() for word, n in words.items()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 3
-        kinds = [pa.string(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["language", "word", "n"])
+    def table(counts: dict[tuple[str, int], Counter]) -> pa.RecordBatch:
+        rows = [(*key, word, n) for key, words in counts.items() for word, n in words.items()]
+        columns = list(zip(*rows, strict=True)) or [[]] * 4
+        kinds = [pa.string(), pa.int32(), pa.string(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["language", "half", "word", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
+        counts: dict[tuple[str, int], Counter] = {}
         for batch in batches:
-            for language, text in zip(batch["language"].to_pylist(), batch["text"], strict=True):
-                counts.setdefault(language, Counter()).update(WORD.findall(text.as_py().lower()))
+            for *key, text in zip(batch["language"].to_pylist(), batch["half"].to_pylist(), batch["text"], strict=True):
+                counts.setdefault(tuple(key), Counter()).update(WORD.findall(text.as_py().lower()))
                 if sum(map(len, counts.values())) > WORDS_MAX:
                     yield table(counts)
                     counts.clear()
         yield table(counts)
 
-    return texts.mapInArrow(scan, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(scan, "language string, half int, word string, n long").groupBy("language", "half", "word").agg(F.sum("n").alias("n"))
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``(language, gram, n)``: the counts from which the models are estimated.
+    """The counts from which the models of ``texts`` ``(language, text)`` are estimated: ``(language, gram, n)``."""
+    return _gram_counts(_word_counts(texts.select("language", F.lit(0).alias("half"), "text")))
+
+
+def _gram_counts(words: DataFrame) -> DataFrame:
+    """``(language, gram, n)`` from ``_word_counts``.
 
     The longest sequences, and those from a word's start on, count their occurrences; others
     count the different characters that come before them.
     """
     word = F.concat(F.lit(START), "word", F.lit(END))
     ends = F.transform(F.sequence(F.lit(2), F.length("word") + 2), lambda i: F.substring(word, F.greatest(i - ORDER + 1, F.lit(1)), F.least(i, F.lit(ORDER))))
-    longest = _word_counts(texts).select("language", "n", F.explode(ends).alias("gram"))
+    longest = words.select("language", "n", F.explode(ends).alias("gram"))
     longest = cut(longest.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     sizes = F.transform(F.sequence(F.lit(2), F.length("gram")), lambda i: F.right("gram", i))
     preceded = longest.select("language", F.explode(sizes).alias("gram")).distinct()
@@ -228,33 +233,9 @@ class Meter:
             self.costs = np.concatenate([self.costs, self.identifier.surprises(list(new))])
 
 
-def _calibrate(identifier: Identifier, texts: list[tuple[str, str]]) -> None:
-    """Set the usual surprises, and the trust under which the true languages of ``texts`` are likeliest."""
-    names, found = list(identifier.models), []
-    for (language, _), (size, nats) in zip(texts, Meter(identifier).measured(t for _, t in texts), strict=True):
-        if nats is not None and language in identifier.models:
-            found.append((names.index(language), size, nats))
-    for i, name in enumerate(names):
-        rates = np.array([(nats[i] / size, size) for at, size, nats in found if at == i]).reshape(-1, 2)
-        if len(rates) > 1:
-            mean = np.average(rates[:, 0], weights=rates[:, 1])
-            identifier.usual[name] = (mean, float(np.sqrt(np.mean((rates[:, 0] - mean) ** 2 * rates[:, 1]))))
-    if found:
-        loss = lambda trust: sum(np.log(np.exp((nats.min() - nats) * trust).sum()) + (nats[at] - nats.min()) * trust for at, _, nats in found)
-        identifier.trust = min((2.0**-k for k in range(12)), key=loss)
-
-
-def learn(texts: DataFrame) -> Identifier:
-    """An identifier from the labelled ``texts`` ``(language, text)``.
-
-    Every text counts, but for one in ``CALIBRATED_SHARE`` by hash; a bounded number of
-    these calibrate the scores. Rows without a language or text teach nothing. If there are
-    more sequences than ``MODEL_MAX``, the rarest of the longest are left out.
-    """
-    have(texts, "language", "text")
-    texts = texts.select("language", "text").where("language is not null and text is not null")
-    part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATED_SHARE))
-    counts = cut(gram_counts(texts.where(part > 0)))
+def _models(counts: DataFrame) -> dict[str, Model]:
+    """Each language's model from ``gram_counts``. Beyond ``MODEL_MAX`` sequences, the rarest of the longest are left out."""
+    counts = cut(counts)
     # Longer sequences go before shorter ones, and among equals the rarer, by their counts' binary digits.
     size, digits = F.length("gram"), F.floor(F.log2("n"))
     rank, kept, last = size * 64 - digits, 0, None
@@ -270,12 +251,54 @@ def learn(texts: DataFrame) -> Identifier:
             grams.setdefault(language, ([], []))
             grams[language][0].append(gram)
             grams[language][1].append(n)
-    identifier = Identifier({k: _estimate(g, np.array(n)) for k, (g, n) in sorted(grams.items())}, {})
-    # The sample is chosen by hash first, so that only its own texts reach the driver.
-    chance = F.xxhash64("text", F.lit(1))
-    chosen = texts.where(part == 0).select(chance.alias("chance")).orderBy("chance").limit(CALIBRATED_MAX).agg(F.max("chance")).first()[0]
-    sample = texts.where((part == 0) & (chance <= F.lit(chosen))).limit(CALIBRATED_MAX)
-    _calibrate(identifier, [tuple(r) for r in sample.collect()])
+    return {k: _estimate(g, np.array(n)) for k, (g, n) in sorted(grams.items())}
+
+
+def _sums(texts: DataFrame, models: dict[str, Model]) -> DataFrame:
+    """Per language, sums over ``texts`` from which ``_calibrate`` finds its figures; ``models`` must not know the texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(Identifier(models, {}))
+    names = list(models)
+    figures = ["texts", "size", "nats", "squares", *(f"loss{i}" for i in range(len(TRUSTS)))]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meter, sums = Meter(shared.value), np.zeros((len(names), len(figures)))
+        for batch in batches:
+            for language, (size, nats) in zip(batch["language"].to_pylist(), meter.measured(t.as_py() for t in batch["text"]), strict=True):
+                if nats is not None and language in models:
+                    at, over = names.index(language), nats - nats.min()
+                    loss = np.log(np.exp(-np.outer(TRUSTS, over)).sum(axis=1)) + over[at] * TRUSTS
+                    sums[at] += [1, size, nats[at], nats[at] ** 2 / size, *loss]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *map(pa.array, sums.T)], ["language", *figures])
+
+    return texts.select("language", "text").mapInArrow(scan, "language string, " + ", ".join(f"{f} double" for f in figures))
+
+
+def _calibrate(identifier: Identifier, sums: DataFrame) -> None:
+    """Set the usual surprises, and the trust under which the true languages of all texts are likeliest."""
+    figures = [c for c in sums.columns if c != "language"]
+    losses = np.zeros(len(TRUSTS))
+    for language, texts, size, nats, squares, *loss in sums.groupBy("language").agg(*[F.sum(c) for c in figures]).collect():
+        losses += loss
+        if texts > 1:
+            mean = nats / size
+            identifier.usual[language] = (mean, float(np.sqrt(max(squares - mean * nats, 0) / texts)))
+    identifier.trust = float(TRUSTS[losses.argmin()])
+
+
+def learn(texts: DataFrame) -> Identifier:
+    """An identifier from the labelled ``texts`` ``(language, text)``.
+
+    Every text counts for the models, and every text calibrates the scores: it is measured
+    by models of the other half of the texts, to which it is as new as one still to come.
+    Rows without a language or text teach nothing.
+    """
+    have(texts, "language", "text")
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
+    texts = texts.where("language is not null and text is not null").select("language", "text", half.alias("half"))
+    words = cut(_word_counts(texts))
+    identifier = Identifier(_models(_gram_counts(words)), {})
+    sums = [_sums(texts.where(F.col("half") == i), _models(_gram_counts(words.where(F.col("half") != i)))) for i in (0, 1)]
+    _calibrate(identifier, sums[0].unionByName(sums[1]))
     return identifier
 
 

@@ -57,6 +57,26 @@ def test_held_out_accuracy(spark, sf001):
     assert row[0] > 0.98 and row[1] > 0.95 and row[2] > 0.95
 
 
+def test_every_text_teaches_and_calibrates(spark):
+    rng = random.Random(5)
+    texts = [(language, " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(6))) for language, letters in (("xx", "abcd"), ("yy", "cdef")) for _ in range(60)]
+    rows = spark.createDataFrame(texts, "language string, text string")
+    identifier = language.learn(rows)
+    counts = language.gram_counts(rows).groupBy("language").count().collect()
+    assert {k: len(m.hashes) - 1 for k, m in identifier.models.items()} == {r.language: r["count"] for r in counts}
+    half = rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    rates = defaultdict(list)
+    for i in (0, 1):
+        other = language.Identifier(language._models(language.gram_counts(half.where(F.col("half") != i))), {})
+        for r in half.where(F.col("half") == i).collect():
+            nats = other.surprises(r.text.split())[:, list(other.models).index(r.language)].sum()
+            rates[r.language].append((nats, len(r.text) + 1))
+    for name, pairs in rates.items():
+        mean = sum(n for n, _ in pairs) / sum(s for _, s in pairs)
+        spread = math.sqrt(sum((n / s - mean) ** 2 * s for n, s in pairs) / len(pairs))
+        assert len(pairs) == 60 and np.allclose(identifier.usual[name], (mean, spread), rtol=1e-4)
+
+
 def test_odd_rows(spark):
     rows = [("en", "the cat and the dog"), ("en", "the other thing"), (None, "zzz"), ("de", None), ("de", "der Hund und die Katze"), ("de", "")]
     identifier = language.learn(spark.createDataFrame(rows * 3, "language string, text string"))
