@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from canopy.llm.common import have, read
 
 # Ways to segment a word, each for some skipped merges, that a worker remembers.
-REMEMBERED = 250_000
-# Words up to this length are segmented many at a time.
-SHORT = 24
+REMEMBERED = 400_000
+# Words up to this length are segmented many at a time, at most so many that their tables stay small.
+SHORT, BLOCK = 24, 10_000
 # A merge is a number: its place in the word, and in so many low bits its piece.
 PIECE_BITS = 20
 SPACE = "▁"
@@ -117,10 +118,11 @@ def segment(word: str, model: Pieces, dropout: float = 0.0, seed: int = 0) -> li
     return [i for part in ids for i in part]
 
 
-def merge_all(words: list[str], skipped: list[bytes], model: Pieces) -> list[tuple[bytes, bytes] | None]:
-    """For each word of at most ``SHORT`` characters, its piece IDs and its merges in order if the ``skipped`` ones don't happen.
+def merge_all(words: list[str], rows: np.ndarray, skipped: np.ndarray, model: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(ids, id_counts, merges, merge_counts)`` of words of at most ``SHORT`` characters, all words in one row each.
 
-    IDs are 32-bit integers, merges 64-bit ones. None tells that a character has no ID of its own, so the word needs ``segment``.
+    ``merges`` are in the order they happen; the ``skipped`` ones, each of the word in ``rows``, don't.
+    The count of IDs is -1 if a character has no ID of its own, so that the word needs ``segment``.
     """
     count = np.fromiter(map(len, words), np.int64, len(words))
     code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -130,8 +132,7 @@ def merge_all(words: list[str], skipped: list[bytes], model: Pieces) -> list[tup
     ids = np.full(filled.size, -1, np.int64)
     ids[place] = model.char_ids[code]
     odd = (filled & (ids < 0).reshape(filled.shape)).any(axis=1)
-    never = np.repeat(np.arange(len(words)), [len(x) // 8 for x in skipped]) << 32 | np.frombuffer(b"".join(skipped), np.int64)
-    never = np.append(np.sort(never), 2**62)
+    never = np.append(np.sort(rows << 32 | skipped), 2**62)
     after, before = np.arange(1, filled.size + 1), np.arange(-1, filled.size - 1)
     costs, pieces = np.full(filled.size, np.inf, np.float32), np.zeros(filled.size, np.int64)
 
@@ -142,59 +143,119 @@ def merge_all(words: list[str], skipped: list[bytes], model: Pieces) -> list[tup
         cost, piece = model.pair_costs[at], model.merged[at]
         cost = np.where(model.pairs[at] == pair, cost, np.inf)
         if len(never) > 1:
-            merge = rows << 32 | left % width - 1 << PIECE_BITS | piece
-            cost[never[np.searchsorted(never, merge)] == merge] = np.inf
+            on = np.flatnonzero(cost < np.inf)
+            merge = rows[on] << 32 | left[on] % width - 1 << PIECE_BITS | piece[on]
+            cost[on[never[np.searchsorted(never, merge)] == merge]] = np.inf
         costs[left], pieces[left] = cost, piece
 
     look(place, place + 1, place // width)
     live = np.flatnonzero(~odd)
     table = costs.reshape(filled.shape)
-    done = [np.empty(0, np.int64)]
+    merges, merge_counts = np.zeros(filled.shape, np.int32), np.zeros(len(words), np.int64)
     while len(live):
         best = live * width + table[live].argmin(axis=1)
         on = costs[best] < np.inf
         live, best = live[on], best[on]
-        done.append(live << 32 | best % width - 1 << PIECE_BITS | pieces[best])
+        merges[live, merge_counts[live]] = best % width - 1 << PIECE_BITS | pieces[best]
+        merge_counts[live] += 1
         gone = after[best]
         ids[best], ids[gone], costs[gone] = pieces[best], -1, np.inf
         end, back = after[gone], before[best]
         after[best], before[end] = end, best
-        look(best, end, live)
-        look(back, best, live)
-    left = (ids >= 0).reshape(filled.shape)
-    merges = np.concatenate(done)
-    merges = merges[np.argsort(merges >> 32, kind="stable")]
-    id_ends = np.cumsum(left.sum(axis=1)) * 4
-    merge_ends = np.cumsum(np.bincount(merges >> 32, minlength=len(words))) * 8
-    flat, merges = ids[left.ravel()].astype(np.int32).tobytes(), (merges & 0xFFFFFFFF).tobytes()
-    parts = lambda data, ends: [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
-    return [None if o else x for o, x in zip(odd.tolist(), zip(parts(flat, id_ends.tolist()), parts(merges, merge_ends.tolist()), strict=True), strict=True)]
+        look(np.concatenate([best, back]), np.concatenate([end, best]), np.concatenate([live, live]))
+    left = (ids >= 0).reshape(filled.shape) & ~odd[:, None]
+    return ids[left.ravel()], np.where(odd, -1, left.sum(axis=1)), merges[np.arange(width) < merge_counts[:, None]], merge_counts
 
 
-@functools.lru_cache(1)
-def _seen(path: str) -> dict[tuple[str, bytes], tuple[bytes, bytes] | None]:
-    """What ``merge_all`` has told this process about words and skipped merges, for one model."""
-    return {}
+class Growing:
+    """A NumPy array that takes more items at its end."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1024, kind), 0
+
+    def add(self, items: np.ndarray) -> None:
+        end = self.size + len(items)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[: self.size], np.empty(end + end // 2 - self.size, self.room.dtype)])
+        self.room[self.size : end] = items
+        self.size = end
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.room[at]
+
 
+class Ways:
+    """Ways to segment words of at most ``SHORT`` characters, each worked out once as long as it is remembered.
 
-def remembered(ways: list[tuple[str, bytes]], model: Pieces) -> list[tuple[bytes, bytes] | None]:
-    """``merge_all`` for pairs of a word and its skipped merges, each worked out once as long as it is remembered."""
-    seen = _seen(model.path)
-    known = [seen.get(way, 0) for way in ways]
-    new = [i for i, x in enumerate(known) if x == 0]
-    if len(seen) + len(new) > REMEMBERED:
-        seen.clear()
-    for at in range(0, len(new), 50_000):
-        some = new[at : at + 50_000]
-        for i, x in zip(some, merge_all([ways[i][0] for i in some], [ways[i][1] for i in some], model), strict=True):
-            known[i] = seen[ways[i]] = x
-    return known
+    A word's first way skips no merge. Each merge of a way leads to the one that the word goes if it is the next to be skipped.
+    """
+
+    def __init__(self):
+        self.first: dict[str, int] = {}  # by word
+        self.words: list[str] = []
+        # By way: its word, the merge that leads there and the way that has it (-1 for a first way), and where its IDs and merges are.
+        self.word, self.by, self.parent = Growing(np.int32), Growing(np.int64), Growing(np.int32)
+        self.id_start, self.id_count = Growing(np.int64), Growing(np.int32)
+        self.merge_start, self.merge_count = Growing(np.int64), Growing(np.int32)
+        self.ids, self.merges = Growing(np.int32), Growing(np.int32)
+        self.without = Growing(np.int32)  # by merge: the way that skips it, or -1 as long as nobody asked
+
+    def of(self, words: np.ndarray, model: Pieces) -> np.ndarray:
+        """The first way of each of these different words; -1 for a long one."""
+        new = [w for w in words if w not in self.first and len(w) <= SHORT]
+        at = np.arange(len(self.words), len(self.words) + len(new))
+        self.words += new
+        none = np.full(len(new), -1)
+        self.first.update(zip(new, self._add(at, none, none, model).tolist(), strict=True))
+        return np.fromiter((self.first.get(w, -1) for w in words), np.int64, len(words))
+
+    def skipping(self, merges: np.ndarray, ways: np.ndarray, model: Pieces) -> np.ndarray:
+        """Where these ``merges`` of ``ways`` lead if they are skipped."""
+        new = np.flatnonzero(self.without[merges] < 0)
+        by, first = np.unique(merges[new], return_index=True)
+        parents = ways[new[first]]
+        found = self._add(self.word[parents], by, parents, model)
+        self.without.room[by] = found
+        return self.without[merges]
+
+    def _add(self, word: np.ndarray, by: np.ndarray, parent: np.ndarray, model: Pieces) -> np.ndarray:
+        """Work out new ways, those of words of similar length together, and number them."""
+        found = np.empty(len(word), np.int64)
+        texts = [self.words[i] for i in word.tolist()]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        order = np.argsort(sizes, kind="stable")
+        ends = np.searchsorted(sizes[order], [6, 8, 11, 15], side="right")
+        for part in np.split(order, np.unique([*ends, *range(0, len(order), BLOCK)])):
+            if not len(part):
+                continue
+            rows, skipped, row, at, way = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(len(part)), by[part], parent[part]
+            while (on := at >= 0).any():
+                row, at, way = row[on], at[on], way[on]
+                rows.append(row)
+                skipped.append(self.merges[at])
+                at, way = self.by[way], self.parent[way]
+            ids, id_counts, merges, merge_counts = merge_all([texts[i] for i in part.tolist()], np.concatenate(rows), np.concatenate(skipped), model)
+            found[part] = np.arange(self.word.size, self.word.size + len(part))
+            lengths = np.maximum(id_counts, 0)
+            self.id_start.add(self.ids.size + np.cumsum(lengths) - lengths)
+            self.merge_start.add(self.merges.size + np.cumsum(merge_counts) - merge_counts)
+            for kept, items in (
+                (self.word, word[part]), (self.by, by[part]), (self.parent, parent[part]), (self.id_count, id_counts), (self.merge_count, merge_counts),
+                (self.ids, ids), (self.merges, merges), (self.without, np.full(len(merges), -1)),
+            ):
+                kept.add(items)
+        return found
+
+
+@functools.lru_cache(1)
+def _remembered(path: str) -> list[Ways]:
+    """What this process remembers for one model."""
+    return [Ways()]
 
 
-def spread(sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For lists of these ``sizes`` in one row, the places of all items of the lists ``which``, and the size of each of those."""
-    each = sizes[which]
-    return np.repeat((np.cumsum(sizes) - sizes)[which] - np.cumsum(each) + each, each) + np.arange(each.sum()), each
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in one row, each with its start and size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: int | np.ndarray = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -206,29 +267,27 @@ def segment_short(words: list[str], model: Pieces, dropout: float = 0.0, seed: i
     merge, and so on until it skips none.
     """
     skip, keys = int(dropout * 2**32), np.broadcast_to(np.asarray(seed, np.uint64), len(words))
+    memory = _remembered(model.path)
+    if memory[0].word.size > REMEMBERED:
+        memory[0] = Ways()
+    ways = memory[0]
     which, distinct = pd.factorize(np.array(words, object))
-    fits = np.fromiter(map(len, distinct), np.int64, len(distinct)) <= SHORT
-    open_, which = np.flatnonzero(fits[which]), (np.cumsum(fits) - 1)[which][fits[which]]
-    ways = [(w, b"") for w in distinct[fits]]
-    final, found = np.zeros(len(words), np.int64), [None]
+    way = ways.of(distinct, model)[which]
+    fits = np.flatnonzero(way >= 0)
+    open_ = fits if skip else fits[:0]
     while len(open_):
-        known = remembered(ways, model)
-        final[open_] = len(found) + which
-        found += [x and x[0] for x in known]
-        if not skip:
-            break
-        merges = [x[1] if x else b"" for x in known]
-        sizes, flat = np.fromiter(map(len, merges), np.int64, len(merges)) // 8, np.frombuffer(b"".join(merges), np.int64)
-        at, each = spread(sizes, which)
+        now = way[open_]
+        each = ways.merge_count[now]
+        at = ranges(ways.merge_start[now], each)
         owner = np.repeat(np.arange(len(open_)), each)
-        hit = np.flatnonzero(scramble(keys[open_][owner], flat[at].astype(np.uint64)) >> 32 < skip)
-        again, first = np.unique(owner[hit], return_index=True)
-        open_, (which, chosen) = open_[again], pd.factorize(at[hit[first]])
-        old = np.searchsorted(np.cumsum(sizes), chosen, side="right").tolist()
-        ways = [(ways[k][0], ways[k][1] + m.tobytes()) for k, m in zip(old, flat[chosen], strict=True)]
-    sizes = np.array([-1 if x is None else len(x) // 4 for x in found])
-    at, _ = spread(np.maximum(sizes, 0), final)
-    return np.frombuffer(b"".join(x or b"" for x in found), np.int32)[at], sizes[final]
+        hit = np.flatnonzero(scramble(keys[open_][owner], ways.merges[at].astype(np.uint64)) >> 32 < skip)
+        hit = hit[np.diff(owner[hit], prepend=-1) > 0]
+        open_ = open_[owner[hit]]
+        way[open_] = ways.skipping(at[hit], now[owner[hit]], model)
+    sizes = np.full(len(words), -1)
+    sizes[fits] = ways.id_count[way[fits]]
+    some = np.flatnonzero(sizes > 0)
+    return ways.ids[ranges(ways.id_start[way[some]], sizes[some])], sizes
 
 
 def split_words(text: str) -> list[str]:
@@ -248,8 +307,7 @@ def encode_texts(texts: list[str], model: Pieces, dropout: float = 0.0, seeds: l
     words, counts = [w for own in split for w in own], np.array([len(own) for own in split])
     keys = np.zeros(len(words), np.uint64)
     if dropout:
-        place, _ = spread(counts, np.arange(len(counts)))
-        place -= np.repeat(np.cumsum(counts) - counts, counts)
+        place = ranges(np.zeros(len(counts), np.int64), counts)
         keys = scramble(np.repeat(np.array(seeds or [0] * len(texts), np.uint64), counts), place.astype(np.uint64))
     flat, sizes = segment_short(words, model, dropout, keys)
     alone, known = np.flatnonzero(sizes < 0), {}
@@ -284,8 +342,8 @@ def encode(docs: DataFrame, dropout: float = 0.1, seed: int = 42, model: str | N
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 300):
-                rows = batch.slice(at, 300)
+            for at in range(0, batch.num_rows, 150):
+                rows = batch.slice(at, 150)
                 texts = rows["text"].to_pylist()
                 seeds = [xxhash.xxh64_intdigest(repr(key), seed) for key in zip(*(rows[c].to_pylist() for c in by), strict=True)]
                 ids: list[np.ndarray | None] = [None] * len(texts)
@@ -307,12 +365,14 @@ def decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(_default(model)).texts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = shared.value.__getitem__
+        text_of = pa.array(shared.value, pa.binary())
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                texts = [b"".join(map(text_of, x.values.to_pylist()))[1:] if x.is_valid else None for x in rows["pieces"]]
-                text = pa.array(texts, pa.binary()).cast(pa.string())
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
+                ids = rows["pieces"]
+                ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
+                parts = pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends]), text_of.take(ids.flatten()), mask=ids.is_null())
+                text = pc.binary_replace_slice(pc.binary_join(parts, b""), 0, 1, b"").cast(pa.string())
                 yield pa.RecordBatch.from_arrays([*rows.columns, text], [*rows.schema.names, "decoded"])
 
     return docs.mapInArrow(scan, StructType([*docs.schema, StructField("decoded", StringType())]))

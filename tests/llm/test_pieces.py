@@ -3,6 +3,7 @@ import random
 
 import sentencepiece
 
+from canopy.llm import pieces
 from canopy.llm.pieces import SHORT, Pieces, decode, encode, segment, segment_short
 
 TEXTS = [None, "", " ", "a", "The greenhouse  is   warm.\n\tGreenhouses are warmer ", "▁a ▁", "é 温室 😀\x00<s>", "x" * 5000, " " * 300 + "y", "antidisestablishmentarianism " * 40]
@@ -32,6 +33,7 @@ def test_every_segmentation_decodes_to_the_text(spark):
     count = lambda lists: sum(len(x or []) for x in lists)
     assert count(seen[0]) < count(seen[1]) < count(seen[4])
     assert decode(encode(docs.limit(0))).count() == 0
+    assert {r.decoded for r in decode(encode(docs.where("text = ''"))).collect()} == {""}
 
 
 def test_words_together_or_alone():
@@ -43,6 +45,17 @@ def test_words_together_or_alone():
         assert ids.tolist() == [i for w in words[:-1] for i in segment(w, model, dropout, 9)]
 
 
+def test_large_vocabularies_are_worked_out_once(monkeypatch):
+    model, rng = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), random.Random(7)
+    words = [" " + "".join(rng.choices("etaoinshr", k=8)) for _ in range(300_000)]
+    parts, merge_all, asked = [words[i::6] for i in range(6)], pieces.merge_all, []
+    monkeypatch.setattr(pieces, "merge_all", lambda words, *rest: asked.extend(words) or merge_all(words, *rest))
+    first = [segment_short(part, model)[0].tolist() for part in parts]
+    assert len(asked) <= len(set(words))
+    asked.clear()
+    assert [segment_short(part, model)[0].tolist() for part in parts] == first and not asked
+
+
 def test_pieces_vary_by_place_document_and_pass(spark):
     docs = spark.createDataFrame([(i, k, " ".join(["greenhouses"] * 300)) for i in range(5) for k in (1, 2)], "doc_id long, pass int, text string")
     model = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
