@@ -77,6 +77,26 @@ def test_every_text_teaches_and_calibrates(spark):
         assert len(pairs) == 60 and np.allclose(identifier.usual[name], (mean, spread), rtol=1e-4)
 
 
+def test_words_measured_for_one_task_are_known_to_the_next(spark, monkeypatch):
+    texts = spark.createDataFrame([("xx", "abba baab"), ("yy", "dede eded")] * 4, "language string, text string")
+    shared = language.Identifier(language._models(language.gram_counts(texts)), {})
+    asked, surprises = [], language.Identifier.surprises
+    monkeypatch.setattr(language.Identifier, "surprises", lambda self, words: asked.extend(words) or surprises(self, words))
+    found = [list(language._meter(shared).measured(iter(part))) for part in (["Abba dede", None, "abba"], ["", "dede abba abba"], ["1"])]
+    assert sorted(asked) == ["abba", "dede"]
+    cost = dict(zip(["abba", "dede"], surprises(shared, ["abba", "dede"]), strict=True))
+    (both, none, one), (empty, thrice), (digit,) = found
+    assert none == empty == digit == (0, None) and (both[0], one[0], thrice[0]) == (10, 5, 15)
+    assert np.allclose(both[1], cost["abba"] + cost["dede"]) and np.allclose(one[1], cost["abba"]) and np.allclose(thrice[1], 2 * cost["abba"] + cost["dede"])
+
+
+def test_words_are_runs_of_letters_and_marks():
+    rng = random.Random(8)
+    for top in (0x80, 0x600, 0x3000, 0xD7FF, 0x1F000) * 40:
+        text = "".join(chr(rng.randrange(top)) for _ in range(300)).encode("utf-8", "ignore").decode()
+        assert language.find_words(text) == language.WORD.findall(text.lower())
+
+
 def test_odd_rows(spark):
     rows = [("en", "the cat and the dog"), ("en", "the other thing"), (None, "zzz"), ("de", None), ("de", "der Hund und die Katze"), ("de", "")]
     identifier = language.learn(spark.createDataFrame(rows * 3, "language string, text string"))
